@@ -9,6 +9,8 @@ microseconds, again independent of the session zone.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -90,3 +92,12 @@ def local_to_utc(date_col: Column | str, time_col: Column | str, zone_col: Colum
         (secs % 60).cast("decimal(16,6)"),
         _col(zone_col),
     )
+
+
+def utc_instant(text: str) -> Column:
+    """A literal instant from ISO text read as UTC (``2024-12-01 12:00:00``)."""
+    t = datetime.fromisoformat(text)
+    seconds = F.lit(t.second + t.microsecond / 1e6).cast("decimal(16,6)")
+    return F.make_timestamp(
+        F.lit(t.year), F.lit(t.month), F.lit(t.day), F.lit(t.hour), F.lit(t.minute), seconds, F.lit("UTC")
+    )

@@ -61,3 +61,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under the configured scratch root."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{scratch_root(spark)}/skyledger/rdd-checkpoints")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the scratch root and read it back.
+
+    Cuts lineage in iterative jobs; the written table survives lost executors,
+    unlike a local checkpoint.
+    """
+    path = new_scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
