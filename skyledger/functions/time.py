@@ -69,6 +69,11 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def utc_month(ts: Column | str) -> Column:
+    """First day of the UTC month of an instant (the storage partition of time-stamped tables)."""
+    return F.trunc(utc_day(ts), "month")
+
+
 def plus_minutes(ts: Column | str, minutes: int) -> Column:
     """An instant ``minutes`` later (exact, no calendar arithmetic)."""
     return F.timestamp_micros(F.unix_micros(_col(ts)) + F.lit(minutes * MICROS_PER_MINUTE))

@@ -26,7 +26,12 @@ from skyledger.sources.store import merge_latest
 from skyledger.sources.tables import new_scratch_dir, read_table, read_table_in_arrival_order
 
 FLIGHT_KEY = ("marketing_carrier_airline_id", "marketing_carrier_flight_number", "departure_schedule_date")
-NEWEST_FIRST = (F.col("received_at").desc(), F.col("message_id").desc())
+
+
+def newest_first() -> list:
+    """Sort order that puts a flight's current message first."""
+    return [F.col("received_at").desc(), F.col("message_id").desc()]
+
 # Flight history columns: the key renamed, then the message's own columns.
 HISTORY_COLUMNS = (
     "airline",
@@ -69,7 +74,7 @@ def as_history_rows(messages: DataFrame) -> DataFrame:
 
 def current_messages(messages: DataFrame) -> DataFrame:
     """The current message of every flight, in the flight history layout."""
-    return latest_per_key(as_history_rows(messages), HISTORY_KEY, NEWEST_FIRST)
+    return latest_per_key(as_history_rows(messages), HISTORY_KEY, newest_first())
 
 
 def with_delays(flights: DataFrame) -> DataFrame:
@@ -84,8 +89,10 @@ def with_delays(flights: DataFrame) -> DataFrame:
 def flight_history_upsert(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the message feed into the stored flight history, one row per flight.
 
-    The history is partitioned by departure date; a merge rewrites only the
-    dates its messages touch.  Replaying the same messages changes nothing.
+    The history is partitioned by departure month; a merge rewrites only the
+    months its messages touch (late messages reach back days, so usually one
+    or two).  The history holds one row per flight, so a month makes files of
+    a useful size.  Replaying the same messages changes nothing.
     """
     store = store_dir or new_scratch_dir(spark, "flight_history_upsert")
     history = f"{store}/flight_history"
@@ -96,13 +103,14 @@ def flight_history_upsert(spark: SparkSession, tables_dir: str, store_dir: str |
 
 def merge_flight_messages(spark: SparkSession, history_path: str, messages: DataFrame, staging_dir: str) -> None:
     """Upsert raw messages into the flight history at ``history_path``."""
+    rows = as_history_rows(messages).withColumn("departure_month", F.trunc("departure_date", "month"))
     merge_latest(
         spark,
         history_path,
-        as_history_rows(messages),
+        rows,
         HISTORY_KEY,
-        NEWEST_FIRST,
-        partition_col="departure_date",
+        newest_first(),
+        partition_col="departure_month",
         staging_dir=staging_dir,
     )
 

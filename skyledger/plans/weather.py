@@ -5,6 +5,10 @@ the ingestion time as ``timestamp``, ``valid_until`` 90 minutes later, and the
 temperature, wind speed, visibility and condition list read from the JSON
 body.  Documents are live in ``[timestamp, valid_until)``.
 
+The weather store is partitioned by UTC month: a month of polls of every
+airport makes files of a useful size, and time-bounded readers (live
+documents, retention) prune to the months they need.
+
 Scale notes.  Parsing is a narrow projection.  One hub airport receives a
 large share of polls; the per-airport aggregations here are hash aggregations
 with map-side partial aggregation (including the percentile sketches), and
@@ -18,10 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.json import has_key, is_array, is_integral, is_json_null, is_number, is_object, parse_body, vget
-from skyledger.functions.time import plus_minutes, utc_day, utc_instant
+from skyledger.functions.time import plus_minutes, utc_day, utc_instant, utc_month
 from skyledger.functions.urls import with_query
 from skyledger.operators.keys import first_per_key, latest_per_key
 from skyledger.plans.reference import ReferenceData
+from skyledger.sources.store import append_table
 from skyledger.sources.tables import new_scratch_dir, read_table
 
 VALIDITY_MINUTES = 90
@@ -104,7 +109,7 @@ def weather_snapshots_load(spark: SparkSession, tables_dir: str, store_dir: str
     """Build stamped documents from landed responses and append them to the weather store."""
     store = store_dir or new_scratch_dir(spark, "weather_snapshots_load")
     docs = weather_documents(weather_responses(spark, tables_dir))
-    docs.withColumn("day", utc_day("timestamp")).write.mode("append").partitionBy("day").parquet(f"{store}/weather")
+    append_table(docs.withColumn("month", utc_month("timestamp")), f"{store}/weather", partition_by=("month",))
     return spark.read.parquet(f"{store}/weather").select(*DOCUMENT_COLUMNS)
 
 
@@ -175,9 +180,9 @@ def weather_retention(
     store = store_dir or new_scratch_dir(spark, "weather_retention")
     current = f"{store}/weather"
     docs = weather_documents(weather_responses(spark, tables_dir))
-    docs.withColumn("day", utc_day("timestamp")).write.partitionBy("day").parquet(current)
+    append_table(docs.withColumn("month", utc_month("timestamp")), current, partition_by=("month",))
     survivors = f"{store}/weather-retained"
-    not_expired(spark.read.parquet(current), utc_instant(as_of)).write.partitionBy("day").parquet(survivors)
+    append_table(not_expired(spark.read.parquet(current), utc_instant(as_of)), survivors, partition_by=("month",))
     return spark.read.parquet(survivors).select(*DOCUMENT_COLUMNS)
 
 

@@ -27,9 +27,19 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def partitioned(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by the partition columns before a partitioned write.
+
+    Without it every task writes a file into every partition it holds.  The
+    rebalance hint lets adaptive execution split a large partition over
+    several tasks and merge small ones, so file sizes stay even at any scale.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows by column name; the folder is created when missing."""
-    writer = df.write.mode("append")
+    writer = partitioned(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -109,10 +119,9 @@ def merge_latest(
         touched = fresh.select(partition_col).distinct()
         current = stored.join(touched, partition_col, "left_semi").select(*fresh.columns)
         merged = latest_per_key(current.unionByName(fresh), key, newest_first)
-    merged.write.partitionBy(partition_col).parquet(staging_dir)
+    merged.write.parquet(staging_dir)
     (
-        spark.read.parquet(staging_dir)
-        .select(*fresh.columns)
+        partitioned(spark.read.parquet(staging_dir).select(*fresh.columns), [partition_col])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
