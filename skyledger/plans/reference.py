@@ -483,3 +483,190 @@ def reference_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Reference SQL (DuckDB) for the reference-data jobs, over the landed tables
+# registered as views under their own names.
+
+
+def _sql_case(column: str, values: dict[str, str]) -> str:
+    return "CASE " + column + " " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in values.items()) + " END"
+
+
+_RECORD_PATH_BY_ENDPOINT = {e: f"$.{r}.{c}.{x}" for e, (r, c, x) in RECORD_PATHS.items()}
+_LINK_PATH_BY_ENDPOINT = {e: f"$.{r}.Meta.Link" for e, (r, c, x) in RECORD_PATHS.items()}
+_SQL_NEXT_LINK = """CASE WHEN json_type({link}) = 'ARRAY' THEN
+  list_filter(json_extract({link}, '$[*]'), lambda x: x->>'$."@Rel"' = 'next')[1]->>'$."@Href"' END"""
+
+PAGE_WALK_SQL = f"""
+WITH eff AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY endpoint, page_offset ORDER BY fetched_at DESC, response_id DESC) AS rn
+    FROM api_pages) WHERE rn = 1
+), parsed AS (
+  SELECT response_id, endpoint, page_offset, status, url, coalesce(json_valid(body), false) AS is_json,
+         CASE WHEN json_valid(body) THEN json_extract(body, {_sql_case("endpoint", _RECORD_PATH_BY_ENDPOINT)}) END AS node,
+         CASE WHEN json_valid(body) THEN json_extract(body, {_sql_case("endpoint", _LINK_PATH_BY_ENDPOINT)}) END AS link
+  FROM eff
+), counted AS (
+  SELECT *,
+         CASE WHEN node IS NULL OR json_type(node) = 'NULL' THEN 0
+              WHEN json_type(node) = 'ARRAY' THEN json_array_length(node)::BIGINT ELSE 1 END AS n,
+         {_SQL_NEXT_LINK.format(link="link")} AS link_next
+  FROM parsed
+), reasoned AS (
+  SELECT *, CASE WHEN status = 404 THEN NULL
+                 WHEN status <> 200 OR NOT is_json THEN 'error'
+                 WHEN n = 0 THEN 'empty'
+                 WHEN link_next IS NULL THEN 'no_next_link' END AS reason
+  FROM counted
+), walked AS (
+  SELECT *, coalesce(bool_or(reason IS NOT NULL) OVER (
+              PARTITION BY endpoint ORDER BY page_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS ended_before
+  FROM reasoned)
+SELECT endpoint, page_offset, status,
+       CASE WHEN status = 200 THEN (CASE WHEN is_json THEN n ELSE 0 END) END::INTEGER AS record_count,
+       (NOT ended_before AND status = 200 AND is_json AND n > 0) AS kept,
+       CASE WHEN NOT ended_before THEN reason END AS end_reason, response_id, node
+FROM walked
+"""
+
+PAGE_CUTOFF_SQL = f"SELECT endpoint, page_offset, status, record_count, kept, end_reason FROM ({PAGE_WALK_SQL})"
+
+PAGE_RUNNING_TOTALS_SQL = f"""
+SELECT endpoint, page_offset, record_count AS records,
+       sum(record_count) OVER (PARTITION BY endpoint ORDER BY page_offset ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS running_total
+FROM ({PAGE_WALK_SQL}) WHERE kept
+"""
+
+PAGE_RECORDS_SQL = f"""
+SELECT w.endpoint, w.page_offset, t.pos::INTEGER AS record_pos,
+       (CASE WHEN json_type(w.node) = 'ARRAY' THEN json_extract(w.node, '$[' || t.pos || ']') ELSE w.node END)::VARCHAR AS record
+FROM ({PAGE_WALK_SQL}) w, range((CASE WHEN w.kept THEN w.record_count ELSE 0 END)::BIGINT) t(pos)
+"""
+
+_SQL_FIELDS = {
+    "countries": "record->>'$.CountryCode' AS code",
+    "cities": "record->>'$.CityCode' AS city_code, record->>'$.CountryCode' AS country_code",
+    "airports": (
+        "record->>'$.AirportCode' AS iata_code, record->>'$.CityCode' AS city_code, "
+        "record->>'$.CountryCode' AS country_code, "
+        "TRY_CAST(record->>'$.Position.Coordinate.Latitude' AS DOUBLE) AS latitude, "
+        "TRY_CAST(record->>'$.Position.Coordinate.Longitude' AS DOUBLE) AS longitude, "
+        "record->>'$.TimeZoneId' AS timezone, record->>'$.UtcOffset' AS utc_offset, "
+        "CAST(NULL AS VARCHAR) AS location_type"
+    ),
+    "airlines": "record->>'$.AirlineID' AS airline_code, record->>'$.AirlineID_ICAO' AS airline_code_icao",
+    "aircraft": "record->>'$.AircraftCode' AS aircraft_code, record->>'$.AirlineEquipCode' AS airline_equip_code",
+}
+
+
+def _sql_name(accept_lists: bool) -> str:
+    from_list = (
+        "WHEN json_type(record, '$.Names.Name') = 'ARRAY' THEN list_filter(json_extract(record, '$.Names.Name[*]'), "
+        "lambda x: lower(x->>'$.\"@LanguageCode\"') = 'en')[1]->>'$.\"$\"' "
+    )
+    return (
+        "CASE "
+        + (from_list if accept_lists else "")
+        + "WHEN json_type(record, '$.Names.Name') = 'OBJECT' THEN record->>'$.Names.Name.\"$\"' END"
+    )
+
+
+def _sql_required(endpoint: str) -> str:
+    return " AND ".join(f"({c} IS NOT NULL AND {c} <> '')" for c in REQUIRED[endpoint])
+
+
+def _sql_records(endpoint: str) -> str:
+    name = _sql_name(endpoint not in ("airlines", "aircraft"))
+    return (
+        f"SELECT page_offset, record_pos, {_SQL_FIELDS[endpoint]}, {name} AS {NAME_COLUMN[endpoint]} "
+        f"FROM (SELECT page_offset, record_pos, record::JSON AS record FROM ({PAGE_RECORDS_SQL}) WHERE endpoint = '{endpoint}')"
+    )
+
+
+def _sql_valid(endpoint: str, cities_sql: str | None = None) -> str:
+    extra = ""
+    if endpoint == "airports":
+        extra = f" AND city_code IN (SELECT city_code FROM ({cities_sql}) WHERE city_code <> '')"
+    return f"SELECT * FROM ({_sql_records(endpoint)}) WHERE {_sql_required(endpoint)}{extra}"
+
+
+def _sql_dimension(endpoint: str, cities_sql: str | None = None) -> str:
+    return (
+        f"SELECT {', '.join(OUTPUT_COLUMNS[endpoint])} FROM ("
+        f"SELECT *, row_number() OVER (PARTITION BY {KEYS[endpoint]} ORDER BY page_offset, record_pos) AS rn "
+        f"FROM ({_sql_valid(endpoint, cities_sql)})) WHERE rn = 1"
+    )
+
+
+COUNTRIES_LOAD_SQL = _sql_dimension("countries")
+CITIES_LOAD_SQL = _sql_dimension("cities")
+AIRPORTS_LOAD_SQL = _sql_dimension("airports", CITIES_LOAD_SQL)
+AIRLINES_LOAD_SQL = _sql_dimension("airlines")
+AIRCRAFT_LOAD_SQL = _sql_dimension("aircraft")
+
+UNKNOWN_CITY_AIRPORTS_SQL = f"""
+SELECT page_offset, record_pos, iata_code AS airport_code, city_code FROM ({_sql_records("airports")})
+WHERE city_code IS NULL OR city_code NOT IN (SELECT city_code FROM ({CITIES_LOAD_SQL}) WHERE city_code <> '')
+"""
+
+
+def _sql_first_failing(endpoint: str) -> str:
+    return "CASE " + " ".join(f"WHEN {c} IS NULL OR {c} = '' THEN 'missing_{c}'" for c in REQUIRED[endpoint]) + " END"
+
+
+MASTER_DATA_REJECTS_SQL = " UNION ALL ".join(
+    f"SELECT '{e}' AS endpoint, page_offset, record_pos, {_sql_first_failing(e)} AS reason "
+    f"FROM ({_sql_records(e)}) WHERE NOT ({_sql_required(e)})"
+    for e in ENDPOINTS
+)
+
+MASTER_KEY_CONFLICTS_SQL = " UNION ALL ".join(
+    f"SELECT '{e}' AS endpoint, {KEYS[e]} AS key, count(*)::BIGINT AS records, "
+    f"count(DISTINCT {NAME_COLUMN[e]})::BIGINT AS distinct_names "
+    f"FROM ({_sql_valid(e, CITIES_LOAD_SQL if e == 'airports' else None)}) GROUP BY {KEYS[e]} HAVING count(*) > 1"
+    for e in ENDPOINTS
+)
+
+
+def _sql_fk(child_sql: str, column: str, parent_sql: str, parent_key: str, child: str) -> str:
+    return (
+        f"SELECT '{child}' AS child, '{column}' AS \"column\", {column} AS value, count(*)::BIGINT AS rows "
+        f"FROM ({child_sql}) WHERE {column} IS NOT NULL "
+        f"AND {column} NOT IN (SELECT {parent_key} FROM ({parent_sql}) WHERE {parent_key} IS NOT NULL) GROUP BY {column}"
+    )
+
+
+REFERENCE_INTEGRITY_SQL = " UNION ALL ".join(
+    [
+        _sql_fk(CITIES_LOAD_SQL, "country_code", COUNTRIES_LOAD_SQL, "code", "cities"),
+        _sql_fk(AIRPORTS_LOAD_SQL, "country_code", COUNTRIES_LOAD_SQL, "code", "airports"),
+        _sql_fk("SELECT * FROM flight_records", "marketing_carrier_airline_id", AIRLINES_LOAD_SQL, "airline_code", "flight_records"),
+        _sql_fk("SELECT * FROM flight_records", "equipment_aircraft_code", AIRCRAFT_LOAD_SQL, "aircraft_code", "flight_records"),
+        _sql_fk("SELECT * FROM flight_records", "departure_airport", AIRPORTS_LOAD_SQL, "iata_code", "flight_records"),
+        _sql_fk("SELECT * FROM flight_records", "arrival_airport", AIRPORTS_LOAD_SQL, "iata_code", "flight_records"),
+    ]
+)
+
+_SQL_URL_OFFSET = "TRY_CAST(NULLIF(regexp_extract({url}, '[?&]offset=([^&#]*)', 1), '') AS BIGINT)"
+
+URL_OFFSETS_SQL = f"SELECT response_id, {_SQL_URL_OFFSET.format(url='url')} AS \"offset\" FROM api_pages"
+
+NEXT_PAGE_REQUESTS_SQL = f"""
+WITH p AS (
+  SELECT response_id, url, status, page_offset,
+         CASE WHEN json_valid(body) THEN json_extract(body, {_sql_case("endpoint", _LINK_PATH_BY_ENDPOINT)}) END AS link
+  FROM api_pages
+), n AS (
+  SELECT response_id,
+         CASE WHEN status = 200 THEN {_SQL_NEXT_LINK.format(link="link")}
+              WHEN status = 404 THEN regexp_replace(url, '([?&])offset=[^&#]*', '\\1offset=' || (page_offset + 100)::VARCHAR) END AS next_url
+  FROM p)
+SELECT response_id, next_url, {_SQL_URL_OFFSET.format(url='next_url')} AS next_offset FROM n
+"""
+
+PAGE_REQUEST_PLAN_SQL = """
+SELECT endpoint, t.o AS page_offset, regexp_replace(u, '([?&])offset=[^&#]*', '\\1offset=' || t.o::VARCHAR) AS url
+FROM (SELECT endpoint, max(page_offset) AS m, min(url) AS u FROM api_pages GROUP BY endpoint) b, range(0, b.m + 1, 100) t(o)
+"""
