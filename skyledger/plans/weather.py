@@ -250,3 +250,92 @@ def weather_requests(
         F.col("longitude").alias("lon"),
         with_query(base_url, {"lat": F.col("latitude"), "lon": F.col("longitude"), "units": F.lit("metric")}).alias("url"),
     )
+
+
+# Reference SQL (DuckDB) for the weather jobs, over the landed tables.
+
+_SQL_NUMBER = "json_type(body, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+WEATHER_PARSED_SQL = f"""
+SELECT response_id, airport, status, body, fetched_at,
+       CASE WHEN NOT coalesce(json_valid(body), false) OR json_type(body) <> 'OBJECT' THEN 'not_json'
+            WHEN NOT coalesce({_SQL_NUMBER.format(path="$.main.temp")}, false) THEN 'no_temperature'
+            WHEN NOT coalesce({_SQL_NUMBER.format(path="$.wind.speed")}, false) THEN 'no_wind_speed'
+            WHEN NOT coalesce(json_type(body, '$.weather') = 'ARRAY', false) THEN 'no_conditions' END AS reason
+FROM weather_responses WHERE status = 200
+"""
+
+WEATHER_DOCUMENTS_SQL = f"""
+SELECT response_id, airport, fetched_at AS "timestamp", fetched_at + INTERVAL 90 MINUTE AS valid_until,
+       (body->>'$.main.temp')::DOUBLE AS temperature, (body->>'$.wind.speed')::DOUBLE AS wind_speed,
+       CASE WHEN json_extract(body, '$.visibility') IS NULL THEN 0
+            WHEN json_type(body, '$.visibility') = 'NULL' THEN NULL
+            ELSE TRY_CAST(body->>'$.visibility' AS INTEGER) END AS visibility,
+       list_transform(json_extract(body, '$.weather[*]'), lambda w: w->>'$.main') AS conditions,
+       body
+FROM ({WEATHER_PARSED_SQL}) WHERE reason IS NULL
+"""
+
+WEATHER_SNAPSHOTS_SQL = (
+    "SELECT response_id, airport, timestamp, valid_until, temperature, wind_speed, visibility, conditions "
+    f"FROM ({WEATHER_DOCUMENTS_SQL})"
+)
+
+WEATHER_REJECTS_SQL = f"SELECT response_id, airport, reason FROM ({WEATHER_PARSED_SQL}) WHERE reason IS NOT NULL"
+
+LIVE_WEATHER_SQL = (
+    f"SELECT * FROM ({WEATHER_SNAPSHOTS_SQL}) "
+    "WHERE timestamp <= TIMESTAMPTZ '2024-12-01 12:00:00+00' AND TIMESTAMPTZ '2024-12-01 12:00:00+00' < valid_until"
+)
+
+WEATHER_RETENTION_SQL = f"SELECT * FROM ({WEATHER_SNAPSHOTS_SQL}) WHERE valid_until > TIMESTAMPTZ '2024-12-01 12:00:00+00'"
+
+LATEST_WEATHER_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY airport ORDER BY timestamp DESC, response_id DESC) AS rn
+  FROM ({WEATHER_SNAPSHOTS_SQL})) WHERE rn = 1
+"""
+
+DISTINCT_DOCUMENTS_SQL = f"""
+SELECT * EXCLUDE (rn, body) FROM (
+  SELECT *, row_number() OVER (PARTITION BY airport, timestamp, body ORDER BY response_id) AS rn
+  FROM ({WEATHER_DOCUMENTS_SQL})) WHERE rn = 1
+"""
+
+WEATHER_CONDITION_COUNTS_SQL = f"""
+SELECT airport, CAST(timezone('UTC', timestamp) AS DATE) AS day, condition, count(*)::BIGINT AS documents
+FROM (SELECT airport, timestamp, unnest(list_distinct(conditions)) AS condition FROM ({DISTINCT_DOCUMENTS_SQL}))
+WHERE condition IS NOT NULL GROUP BY ALL
+"""
+
+WEATHER_HOURLY_WINDOWS_SQL = f"""
+SELECT airport, date_trunc('hour', timezone('UTC', timestamp)) AS window_start,
+       date_trunc('hour', timezone('UTC', timestamp)) + INTERVAL 1 HOUR AS window_end,
+       count(*)::BIGINT AS observations, avg(temperature) AS avg_temperature, max(wind_speed) AS max_wind_speed,
+       min(visibility) AS min_visibility
+FROM ({DISTINCT_DOCUMENTS_SQL}) GROUP BY ALL
+"""
+
+WEATHER_DOCUMENT_VIOLATIONS_SQL = """
+WITH b AS (
+  SELECT response_id, airport, fetched_at, body FROM weather_responses
+  WHERE status = 200 AND coalesce(json_valid(body), false)
+), c AS (
+  SELECT response_id,
+    CASE WHEN json_extract(body, '$.main.temp') IS NULL OR json_type(body, '$.main.temp') = 'NULL' THEN 'required'
+         WHEN json_type(body, '$.main.temp') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'type' END AS t,
+    CASE WHEN json_extract(body, '$.wind.speed') IS NULL OR json_type(body, '$.wind.speed') = 'NULL' THEN 'required'
+         WHEN json_type(body, '$.wind.speed') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'type' END AS w,
+    CASE WHEN json_extract(body, '$.visibility') IS NULL OR json_type(body, '$.visibility') = 'NULL' THEN 'required'
+         WHEN json_type(body, '$.visibility') NOT IN ('BIGINT', 'UBIGINT')
+              OR TRY_CAST(body->>'$.visibility' AS INTEGER) IS NULL THEN 'type' END AS v,
+    CASE WHEN json_extract(body, '$.weather') IS NULL OR json_type(body, '$.weather') = 'NULL' THEN 'required'
+         WHEN json_type(body, '$.weather') <> 'ARRAY'
+              OR NOT coalesce(list_bool_and(list_transform(json_extract(body, '$.weather[*]'),
+                     lambda x: coalesce(json_type(x, '$.main') = 'VARCHAR', false))), true) THEN 'type' END AS c
+  FROM b)
+SELECT response_id, 'weather.temperature' AS field, t AS rule FROM c WHERE t IS NOT NULL
+UNION ALL SELECT response_id, 'weather.wind_speed', w FROM c WHERE w IS NOT NULL
+UNION ALL SELECT response_id, 'weather.visibility', v FROM c WHERE v IS NOT NULL
+UNION ALL SELECT response_id, 'weather.conditions', c FROM c WHERE c IS NOT NULL
+"""

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 LANDED = ("api_pages", "schedule_responses", "weather_responses", "tracker_pages", "flight_records", "bts_monthly")
 
@@ -21,41 +22,45 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT or v is pd.NA:
+    if v is None:
         return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v == int(v) and abs(v) < 1e15:
+            return int(v)
         return round(v, 6) if abs(v) < 1e6 else float(f"{v:.9g}")
-    if isinstance(v, pd.Timestamp):
+    if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
-    if hasattr(v, "isoformat"):
+    if isinstance(v, dt.date):
         return v.isoformat()
-    if hasattr(v, "item") and getattr(v, "ndim", 1) == 0:
-        return _norm(v.item())
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in list(v))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     return v
 
 
-def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
-    out = []
-    for rec in pdf[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=repr)
+def _rows(records) -> list[tuple]:
+    return sorted((tuple(_norm(x) for x in rec) for rec in records), key=repr)
 
 
 def spark_rows(df, columns=None) -> list[tuple]:
     columns = columns or df.columns
-    pdf = df.select(*columns).toPandas()
-    return rows_of(pdf, columns)
+    return _rows(df.select(*columns).collect())
 
 
 def sql_rows(con, sql: str, columns) -> list[tuple]:
-    pdf = con.execute(sql).df()
-    return rows_of(pdf, columns)
+    cols = ", ".join(f'"{c}"' for c in columns)
+    return _rows(con.execute(f"SELECT {cols} FROM ({sql})").fetchall())
 
 
 def assert_same(df, con, sql: str, columns=None):
