@@ -20,9 +20,15 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.time import MICROS_PER_MINUTE, local_to_utc, time_of_day_seconds
 from skyledger.operators.keys import latest_per_key
-from skyledger.plans.flights import current_messages, flight_records, with_delays
-from skyledger.plans.reference import ReferenceData
-from skyledger.plans.weather import VALIDITY_MINUTES, weather_documents, weather_responses
+from skyledger.plans.flights import (
+    CURRENT_MESSAGES_SQL,
+    FLIGHT_DELAYS_BASE_SQL,
+    current_messages,
+    flight_records,
+    with_delays,
+)
+from skyledger.plans.reference import AIRCRAFT_LOAD_SQL, AIRLINES_LOAD_SQL, AIRPORTS_LOAD_SQL, ReferenceData
+from skyledger.plans.weather import VALIDITY_MINUTES, WEATHER_SNAPSHOTS_SQL, weather_documents, weather_responses
 
 EARTH_RADIUS_KM = 6371.0
 BUCKET_MICROS = VALIDITY_MINUTES * MICROS_PER_MINUTE
@@ -132,7 +138,7 @@ def delay_by_weather_condition(spark: SparkSession, tables_dir: str) -> DataFram
         F.count(F.lit(1)).alias("flights"),
         F.count(F.when(measured, 1)).alias("measured"),
         F.avg("arrival_delay").alias("avg_arrival_delay"),
-        (F.count(F.when(F.col("arrival_delay") >= 15, 1)) / F.count(F.when(measured, 1))).alias("late_rate"),
+        F.try_divide(F.count(F.when(F.col("arrival_delay") >= 15, 1)), F.count(F.when(measured, 1))).alias("late_rate"),
     )
 
 
@@ -190,3 +196,61 @@ def flight_details(spark: SparkSession, tables_dir: str) -> DataFrame:
         "departure_name",
         "arrival_name",
     )
+
+
+# Reference SQL (DuckDB) for the enrichment jobs, over the landed tables.
+
+FLIGHTS_WITH_WEATHER_BASE_SQL = f"""
+WITH f AS ({FLIGHT_DELAYS_BASE_SQL}),
+a AS ({AIRPORTS_LOAD_SQL}),
+fu AS (
+  SELECT f.airline, f.flight_number, f.departure_date, f.departure_airport, f.arrival_delay,
+         CASE WHEN a.timezone IS NOT NULL
+                   AND regexp_full_match(f.departure_schedule_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+              THEN timezone(a.timezone, f.departure_date + f.departure_schedule_time::TIME) END AS departure_utc
+  FROM f LEFT JOIN a ON f.departure_airport = a.iata_code),
+d AS ({WEATHER_SNAPSHOTS_SQL}),
+m AS (
+  SELECT fu.*, d.response_id AS weather_response_id, d.temperature, d.wind_speed, d.visibility, d.conditions,
+         row_number() OVER (PARTITION BY fu.airline, fu.flight_number, fu.departure_date
+                            ORDER BY d.timestamp DESC NULLS LAST, d.response_id DESC NULLS LAST) AS rn
+  FROM fu LEFT JOIN d ON d.airport = fu.departure_airport AND d.timestamp <= fu.departure_utc AND fu.departure_utc < d.valid_until)
+SELECT * EXCLUDE (rn) FROM m WHERE rn = 1
+"""
+
+FLIGHTS_WITH_WEATHER_SQL = f"""
+SELECT airline, flight_number, departure_date, departure_airport, departure_utc, weather_response_id,
+       temperature, wind_speed, visibility, conditions
+FROM ({FLIGHTS_WITH_WEATHER_BASE_SQL})
+"""
+
+DELAY_BY_WEATHER_CONDITION_SQL = f"""
+WITH c AS (
+  SELECT arrival_delay,
+         unnest(CASE WHEN len(list_distinct(list_filter(conditions, lambda x: x IS NOT NULL))) > 0
+                     THEN list_distinct(list_filter(conditions, lambda x: x IS NOT NULL)) ELSE [NULL::VARCHAR] END) AS condition
+  FROM ({FLIGHTS_WITH_WEATHER_BASE_SQL}))
+SELECT condition, count(*)::BIGINT AS flights, count(arrival_delay)::BIGINT AS measured,
+       avg(arrival_delay) AS avg_arrival_delay,
+       CASE WHEN count(arrival_delay) > 0 THEN count(*) FILTER (WHERE arrival_delay >= 15) / count(arrival_delay) END AS late_rate
+FROM c GROUP BY condition
+"""
+
+ROUTE_DISTANCE_SQL = f"""
+WITH r AS (SELECT departure_airport, arrival_airport, count(*)::BIGINT AS flights FROM ({CURRENT_MESSAGES_SQL}) GROUP BY ALL),
+a AS ({AIRPORTS_LOAD_SQL})
+SELECT r.departure_airport, r.arrival_airport,
+       2 * 6371.0 * asin(sqrt(pow(sin(radians(a2.latitude - a1.latitude) / 2), 2)
+                   + cos(radians(a1.latitude)) * cos(radians(a2.latitude)) * pow(sin(radians(a2.longitude - a1.longitude) / 2), 2))) AS distance_km,
+       r.flights
+FROM r LEFT JOIN a a1 ON r.departure_airport = a1.iata_code LEFT JOIN a a2 ON r.arrival_airport = a2.iata_code
+"""
+
+FLIGHT_DETAILS_SQL = f"""
+WITH f AS ({CURRENT_MESSAGES_SQL}), a AS ({AIRPORTS_LOAD_SQL})
+SELECT f.airline, f.flight_number, f.departure_date, f.departure_airport, f.arrival_airport, f.equipment_aircraft_code,
+       al.airline_name, ac.model, a1.name AS departure_name, a2.name AS arrival_name
+FROM f LEFT JOIN ({AIRLINES_LOAD_SQL}) al ON f.airline = al.airline_code
+LEFT JOIN ({AIRCRAFT_LOAD_SQL}) ac ON f.equipment_aircraft_code = ac.aircraft_code
+LEFT JOIN a a1 ON f.departure_airport = a1.iata_code LEFT JOIN a a2 ON f.arrival_airport = a2.iata_code
+"""

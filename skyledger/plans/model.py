@@ -60,7 +60,7 @@ def feature_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     carrier_rates = (
         conform_bts(bts_lines(spark, tables_dir))
         .groupBy(F.col("carrier").alias("_carrier"))
-        .agg((F.sum("arr_del15") / F.sum("arr_flights")).alias("carrier_delay_rate"))
+        .agg(F.try_divide(F.sum("arr_del15"), F.sum("arr_flights")).alias("carrier_delay_rate"))
     )
     f = flights.join(carrier_rates, F.col("airline") == F.col("_carrier"), "left")
     conds = F.coalesce(F.col("conditions"), F.array().cast("array<string>"))

@@ -203,3 +203,71 @@ def request_grid(airports: DataFrame, start: str = SCHEDULE_START, days: int = S
 def route_request_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The schedule request grid over the loaded airports and the seven requested days."""
     return request_grid(ReferenceData(spark, tables_dir).airports())
+
+
+# Reference SQL (DuckDB) for the schedule jobs, over the landed tables.
+
+_SQL_SCHEDULE_COUNT = """CASE WHEN json_extract({b}, '$.ScheduleResource.Schedule') IS NULL
+       OR json_type({b}, '$.ScheduleResource.Schedule') = 'NULL' THEN 0
+  WHEN json_type({b}, '$.ScheduleResource.Schedule') = 'ARRAY' THEN json_array_length({b}, '$.ScheduleResource.Schedule')
+  ELSE 1 END"""
+
+SCHEDULE_ENTRIES_SQL = f"""
+WITH r AS (
+  SELECT response_id, origin, destination, departure_date, body::JSON AS body
+  FROM schedule_responses WHERE status = 200 AND coalesce(json_valid(body), false)
+), e AS (
+  SELECT response_id, origin, destination, departure_date, t.pos::INTEGER AS entry_pos,
+         CASE WHEN json_type(body, '$.ScheduleResource.Schedule') = 'ARRAY'
+              THEN json_extract(body, '$.ScheduleResource.Schedule[' || t.pos || ']')
+              ELSE json_extract(body, '$.ScheduleResource.Schedule') END AS entry
+  FROM r, range(({_SQL_SCHEDULE_COUNT.format(b="r.body")})::BIGINT) t(pos)
+)
+SELECT *, CASE WHEN json_type(entry, '$.Flight') = 'ARRAY' THEN 'connection'
+               WHEN coalesce(json_type(entry, '$.Flight') <> 'OBJECT', true)
+                    OR json_extract(entry, '$.Flight.MarketingCarrier') IS NULL
+                    OR json_type(entry, '$.Flight.MarketingCarrier') = 'NULL' THEN 'no_carrier' END AS reject_reason
+FROM e
+"""
+
+ROUTE_SCHEDULES_SQL = f"""
+SELECT entry->>'$.Flight.MarketingCarrier.FlightNumber' AS flight_number,
+       entry->>'$.Flight.MarketingCarrier.AirlineID' AS airline_code,
+       origin AS departure_airport, destination AS arrival_airport,
+       CASE WHEN json_extract(entry, '$.OperatingDays') IS NULL THEN '1111111'
+            WHEN json_type(entry, '$.OperatingDays') = 'NULL' THEN NULL
+            WHEN json_extract(entry, '$.OperatingDays.DaysOfOperation') IS NULL THEN '1111111'
+            WHEN json_type(entry, '$.OperatingDays.DaysOfOperation') = 'NULL' THEN NULL
+            ELSE entry->>'$.OperatingDays.DaysOfOperation' END AS operating_days
+FROM ({SCHEDULE_ENTRIES_SQL}) WHERE reject_reason IS NULL
+"""
+
+SCHEDULE_ENTRY_REJECTS_SQL = (
+    f"SELECT response_id, entry_pos, reject_reason AS reason FROM ({SCHEDULE_ENTRIES_SQL}) WHERE reject_reason IS NOT NULL"
+)
+
+SCHEDULE_REQUEST_OUTCOMES_SQL = f"""
+WITH a AS (
+  SELECT origin, destination, departure_date, status,
+         CASE WHEN status = 200 AND coalesce(json_valid(body), false) THEN {_SQL_SCHEDULE_COUNT.format(b="body")} ELSE 0 END AS n,
+         row_number() OVER (PARTITION BY origin, destination, departure_date ORDER BY fetched_at DESC, response_id DESC) AS rn,
+         count(*) OVER (PARTITION BY origin, destination, departure_date) AS attempts
+  FROM schedule_responses)
+SELECT origin, destination, departure_date, attempts::BIGINT AS attempts, status AS final_status, n::INTEGER AS entries
+FROM a WHERE rn = 1
+"""
+
+ROUTES_WITHOUT_IDS_SQL = f"""
+SELECT DISTINCT departure_airport, arrival_airport, 0 AS distance, false AS important FROM ({ROUTE_SCHEDULES_SQL})
+"""
+
+WEEKLY_FREQUENCY_SQL = f"""
+WITH g AS (
+  SELECT airline_code, flight_number, departure_airport, arrival_airport,
+         {", ".join(f"max(CASE WHEN regexp_full_match(operating_days, '[01]{{7}}') THEN substr(operating_days, {i + 1}, 1)::INTEGER END) AS d{i}" for i in range(7))}
+  FROM ({ROUTE_SCHEDULES_SQL}) GROUP BY ALL)
+SELECT airline_code, flight_number, departure_airport, arrival_airport,
+       {" || ".join(f"d{i}::VARCHAR" for i in range(7))} AS days_mask,
+       ({" + ".join(f"d{i}" for i in range(7))})::INTEGER AS days_per_week
+FROM g
+"""
