@@ -101,8 +101,9 @@ def weather_documents(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataF
 
 def distinct_documents(responses: DataFrame) -> DataFrame:
     """Documents with repeated landings (same airport, fetched_at and body) counted once."""
-    docs = weather_documents(responses, keep=("body",))
-    return first_per_key(docs, ["airport", "timestamp", "body"], ["response_id"]).drop("body")
+    docs = weather_documents(responses, keep=("body",)).withColumn("_body_hash", F.sha2("body", 256)).drop("body")
+    # The window shuffles a 32-byte digest, not the body text.
+    return first_per_key(docs, ["airport", "timestamp", "_body_hash"], ["response_id"]).drop("_body_hash")
 
 
 def weather_snapshots_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -153,8 +154,9 @@ def weather_document_violations(spark: SparkSession, tables_dir: str) -> DataFra
 
 def live_at(docs: DataFrame, as_of: str | Column) -> DataFrame:
     """Documents live at ``as_of``: ``timestamp <= as_of < valid_until`` (end exclusive)."""
-    t = as_of if isinstance(as_of, Column) else F.to_timestamp(F.lit(as_of))
-    return docs.filter((F.col("timestamp") <= t) & (t < plus_minutes("timestamp", VALIDITY_MINUTES)))
+    t = as_of if isinstance(as_of, Column) else utc_instant(as_of)
+    # Written as bounds on ``timestamp`` alone so both reach the Parquet scan.
+    return docs.filter((F.col("timestamp") <= t) & (F.col("timestamp") > plus_minutes(t, -VALIDITY_MINUTES)))
 
 
 def live_weather(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -164,7 +166,7 @@ def live_weather(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_O
 
 def not_expired(docs: DataFrame, as_of: Column) -> DataFrame:
     """Documents whose ``timestamp + 90 minutes`` is after ``as_of`` (future ones included)."""
-    return docs.filter(plus_minutes("timestamp", VALIDITY_MINUTES) > as_of)
+    return docs.filter(F.col("timestamp") > plus_minutes(as_of, -VALIDITY_MINUTES))
 
 
 def weather_retention(

@@ -92,6 +92,16 @@ def append_new_keys(
     return inserted, known
 
 
+def touched_partitions(df: DataFrame, partition_col: str) -> list:
+    """Distinct partition values of a batch, as a literal list for static partition pruning.
+
+    The list is bounded by the partition grain (a batch touches a handful of
+    months), not by the data, so it is safe to bring to the driver; a literal
+    ``isin`` prunes the stored table's folders at planning time.
+    """
+    return [r[0] for r in df.select(partition_col).distinct().collect()]
+
+
 def merge_latest(
     spark: SparkSession,
     path: str,
@@ -104,9 +114,9 @@ def merge_latest(
     """Merge ``updates`` into the table at ``path``, keeping the newest row per key.
 
     The table is partitioned by ``partition_col``, which must be a function of
-    the key.  Only partitions that the updates touch are read (a semi join on
-    the partition column, pruned at the scan) and overwritten (dynamic
-    partition overwrite); the rest of the table is not rewritten.  Merging the
+    the key.  Only partitions that the updates touch are read (pruned at the
+    scan) and overwritten (dynamic partition overwrite); the rest of the table
+    is neither read nor rewritten.  Merging the
     same updates twice changes nothing, so a replayed batch is harmless.
     ``staging_dir`` must be a fresh folder; the merged partitions are written
     there first because Spark cannot overwrite a path it is reading.
@@ -116,8 +126,7 @@ def merge_latest(
     if stored is None:
         merged = fresh
     else:
-        touched = fresh.select(partition_col).distinct()
-        current = stored.join(touched, partition_col, "left_semi").select(*fresh.columns)
+        current = stored.filter(F.col(partition_col).isin(touched_partitions(fresh, partition_col))).select(*fresh.columns)
         merged = latest_per_key(current.unionByName(fresh), key, newest_first)
     merged.write.parquet(staging_dir)
     (

@@ -31,7 +31,7 @@ from skyledger.operators.keys import first_per_key
 from skyledger.plans import flights as flight_jobs
 from skyledger.plans.schedules import SCHEDULE_COLUMNS, schedule_rows
 from skyledger.plans.weather import DOCUMENT_COLUMNS, hourly_windows, weather_documents
-from skyledger.sources.store import append_table, partitioned, read_stored
+from skyledger.sources.store import append_table, partitioned, read_stored, touched_partitions
 from skyledger.sources.tables import new_scratch_dir, table_path
 
 
@@ -117,18 +117,18 @@ def maintain_hourly_windows(
         docs = weather_documents(batch, keep=("body",)).withColumn("_body_hash", F.sha2("body", 256)).drop("body")
         docs = first_per_key(docs, ["airport", "timestamp", "_body_hash"], ["response_id"])
         docs = docs.withColumn("month", utc_month("timestamp"))
-        touched = docs.select("month").distinct()
+        touched = touched_partitions(docs, "month")
         seen = read_stored(spark, seen_path)
         if seen is not None:
-            known = seen.join(touched, "month", "left_semi").select("airport", "timestamp", "_body_hash")
+            known = seen.filter(F.col("month").isin(touched)).select("airport", "timestamp", "_body_hash")
             docs = docs.join(known, ["airport", "timestamp", "_body_hash"], "left_anti")
         staged = f"{store}/_staging/docs-{batch_id}-{uuid.uuid4().hex}"
         docs.write.parquet(staged)
         append_table(spark.read.parquet(staged), seen_path, partition_by=("month",))
-        months = spark.read.parquet(staged).select("month").distinct()
-        if months.isEmpty():
+        months = touched_partitions(spark.read.parquet(staged), "month")
+        if not months:
             return
-        affected = spark.read.parquet(seen_path).join(months, "month", "left_semi")
+        affected = spark.read.parquet(seen_path).filter(F.col("month").isin(months))
         fresh = hourly_windows(affected).withColumn("month", utc_month("window_start"))
         staged_windows = f"{store}/_staging/windows-{batch_id}-{uuid.uuid4().hex}"
         fresh.write.parquet(staged_windows)
