@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.time import delay_minutes
 from skyledger.operators.graph import shortest_hops
 from skyledger.operators.keys import latest_per_key
+from skyledger.operators.ordered import max_before
 from skyledger.sources.store import merge_latest
 from skyledger.sources.tables import new_scratch_dir, read_table, read_table_in_arrival_order
 
@@ -137,21 +138,19 @@ def flight_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def stale_flight_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stale_flight_messages(spark: SparkSession, tables_dir: str, chunk_rows: int = 100_000) -> DataFrame:
     """Messages that arrived after a newer message of the same flight.
 
     Arrival order is the landed row order (file and row index).  A message is
     stale when some earlier row of its flight has a later ``received_at``, or
-    an equal one with a larger ``message_id``: a running maximum per flight.
+    an equal one with a larger ``message_id``: the running maximum of
+    ``(received_at, message_id)`` over earlier rows exceeds its own.  The
+    running maximum is computed in bounded chunks, so a flight key carrying a
+    large share of the feed does not land in one task.
     """
-    rows = _arrival_rows(spark, tables_dir)
-    version = F.struct("received_at", "message_id")
-    earlier = Window.partitionBy(*HISTORY_KEY).orderBy("_file", "_row").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        rows.withColumn("_newest_before", F.max(version).over(earlier))
-        .filter(F.col("_newest_before") > version)
-        .select("message_id", *HISTORY_KEY, "received_at")
-    )
+    rows = _arrival_rows(spark, tables_dir).withColumn("_version", F.struct("received_at", "message_id"))
+    marked = max_before(rows, HISTORY_KEY, "_file", "_row", "_version", "_newest_before", chunk_rows)
+    return marked.filter(F.col("_newest_before") > F.col("_version")).select("message_id", *HISTORY_KEY, "received_at")
 
 
 def _arrival_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

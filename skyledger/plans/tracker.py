@@ -9,7 +9,7 @@ flight number.  Cell positions: date 2, from 3, to 4, aircraft 5, flight time
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import code_in_parens, normalized_flight_number
@@ -91,6 +91,12 @@ def tracker_departure_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def as_hhmm(c: str) -> Column:
+    """An ``H:MM`` or ``HH:MM`` clock text as ``HH:MM``; other texts unchanged."""
+    m = clock_minutes(c)
+    return F.when(m.isNotNull(), F.format_string("%02d:%02d", (m / 60).cast("int"), m % 60)).otherwise(F.col(c))
+
+
 def latest_history(rows: DataFrame) -> DataFrame:
     """One row per flight number and date text: from the latest saved page, its first such row."""
     ordered = [F.col("fetched_at").desc(), F.col("fetch_id").desc(), F.col("row_pos").asc()]
@@ -112,7 +118,7 @@ def tracker_feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
     tracker = latest_history(history_rows(tracker_pages(spark, tables_dir))).select(
         "flight_number",
         F.try_to_date(F.col("date"), "d MMM yyyy").alias("departure_date"),
-        F.col("std").alias("tracker_std"),
+        as_hhmm("std").alias("tracker_std"),
     )
     feed = current_messages(flight_records(spark, tables_dir)).select(
         F.concat("airline", "flight_number").alias("flight_number"),

@@ -55,16 +55,22 @@ def stored_max_id(spark: SparkSession, path: str, id_col: str = "id") -> int:
 
 
 def append_with_ids(
-    spark: SparkSession, df: DataFrame, path: str, order: Sequence[str], id_col: str = "id"
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    order: Sequence[str],
+    id_col: str = "id",
+    drop: Sequence[str] = (),
 ) -> DataFrame:
     """Append ``df`` with ids continuing after the stored maximum; return the appended rows.
 
     The stored maximum is read first, then the new rows get ids above it (one
-    writer at a time).  The returned frame reads back only the new ids.
+    writer at a time).  ``drop`` names helper columns (such as the ordering
+    columns) that are not stored.  The returned frame reads back only the new ids.
     """
     base = stored_max_id(spark, path, id_col)
     with_ids = assign_ids(df, order, start=base, id_col=id_col)
-    cols = [id_col] + [c for c in df.columns if c != id_col]
+    cols = [id_col] + [c for c in df.columns if c != id_col and c not in drop]
     append_table(with_ids.select(*cols), path)
     return spark.read.parquet(path).filter(F.col(id_col) > F.lit(base))
 

@@ -73,3 +73,13 @@ def test_classifier_scores_every_measured_flight(spark, sf_dir, con):
     auc = BinaryClassificationEvaluator(rawPredictionCol="late_probability", labelCol="label").evaluate(test)
     # Held-out flights: the model must rank late flights above on-time ones better than chance.
     assert auc > 0.5
+
+
+def test_odd_tables(spark, data_root):
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    c = duck(odd)
+    assert_same(enrichment.flights_with_weather(spark, odd), c, enrichment.FLIGHTS_WITH_WEATHER_SQL)
+    assert_same(enrichment.flight_details(spark, odd), c, enrichment.FLIGHT_DETAILS_SQL)
+    assert_same(enrichment.route_distance(spark, odd), c, enrichment.ROUTE_DISTANCE_SQL)

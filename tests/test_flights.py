@@ -117,3 +117,32 @@ def test_stream_equals_batch_after_restart(spark, small_dir, tmp_path):
     out = ingest.maintain_flight_history(spark, f"{landing}/part0", **args, max_files_per_trigger=1)
     want = flights.current_messages(src).select(*flights.HISTORY_COLUMNS)
     assert sorted(spark_rows(out)) == sorted(spark_rows(want))
+
+
+def test_stale_messages_do_not_depend_on_chunk_size(spark, sf_dir, con):
+    for chunk in (1, 7, 1000):
+        assert_same(flights.stale_flight_messages(spark, sf_dir, chunk_rows=chunk), con, flights.STALE_FLIGHT_MESSAGES_SQL)
+
+
+def test_stale_messages_on_one_hot_key(spark):
+    from skyledger.operators.ordered import max_before
+
+    # One key holds every row; versions arrive out of order.
+    versions = [5, 3, 8, 8, 2, 9, 1, 10, 4]
+    df = spark.createDataFrame([("k", "f", i, v) for i, v in enumerate(versions)], "k string, f string, r long, v int")
+    got = {r.r: r.m for r in max_before(df, ["k"], "f", "r", "v", "m", chunk_rows=2).collect()}
+    want = {i: (max(versions[:i]) if i else None) for i in range(len(versions))}
+    assert got == want
+
+
+def test_odd_tables(spark, data_root, tmp_store):
+    odd = os.path.join(data_root, "odd")
+    c = duck(odd)
+    for job, sql in (
+        (flights.flight_delays, flights.FLIGHT_DELAYS_SQL),
+        (flights.flight_key_violations, flights.FLIGHT_KEY_VIOLATIONS_SQL),
+        (flights.stale_flight_messages, flights.STALE_FLIGHT_MESSAGES_SQL),
+        (flights.route_on_time, flights.ROUTE_ON_TIME_SQL),
+    ):
+        assert_same(job(spark, odd), c, sql)
+    assert_same(flights.flight_history_upsert(spark, odd, store_dir=tmp_store), c, flights.FLIGHT_HISTORY_SQL)
