@@ -8,7 +8,7 @@ document that can be live at its departure.  The equi-join on (airport,
 bucket) spreads a busy hub airport over its time buckets, so no single key
 grows with the feed.  Dimension joins (airports, airlines, aircraft, time
 zones) are ordinary joins that adaptive execution broadcasts when it measures
-the dimension side small; the time-zone list is a fixed, bounded table.
+the dimension side small; the time-zone list is a fixed literal set.
 """
 
 from __future__ import annotations
@@ -35,18 +35,20 @@ BUCKET_MICROS = VALIDITY_MINUTES * MICROS_PER_MINUTE
 FLIGHT_KEY = ("airline", "flight_number", "departure_date")
 
 
-def known_zones(spark: SparkSession) -> DataFrame:
-    """IANA time-zone names known to the Python runtime (a few hundred rows)."""
-    return spark.createDataFrame([(z,) for z in sorted(available_timezones())], "zone string")
+def known_zones() -> list[str]:
+    """IANA time-zone names known to the Python runtime (a fixed list of a few hundred)."""
+    return sorted(available_timezones())
 
 
-def departure_instants(flights: DataFrame, airports: DataFrame, zones: DataFrame) -> DataFrame:
+def departure_instants(flights: DataFrame, airports: DataFrame, zones: list[str]) -> DataFrame:
     """Add ``departure_utc``: scheduled local departure converted with the airport's zone.
 
-    Null when the airport, its zone or the time is unknown.
+    Null when the airport, its zone or the time is unknown.  Zones are checked
+    against a fixed list (a hash-set ``IN`` in the plan), since Spark raises
+    on an unknown zone name.
     """
-    tz = airports.select(F.col("iata_code").alias("_apt"), F.col("timezone").alias("_tz")).join(
-        zones.select(F.col("zone").alias("_tz")), "_tz", "left_semi"
+    tz = airports.select(F.col("iata_code").alias("_apt"), F.col("timezone").alias("_tz")).filter(
+        F.col("_tz").isin(zones)
     )
     joined = flights.join(tz, F.col("departure_airport") == F.col("_apt"), "left")
     ok = F.col("_tz").isNotNull() & time_of_day_seconds("departure_schedule_time").isNotNull()
@@ -100,7 +102,7 @@ def flights_with_departure_weather(spark: SparkSession, tables_dir: str) -> Data
     """Current flights with departure instant, matched weather and delays."""
     ref = ReferenceData(spark, tables_dir)
     flights = with_delays(current_messages(flight_records(spark, tables_dir)))
-    flights = departure_instants(flights, ref.airports(), known_zones(spark))
+    flights = departure_instants(flights, ref.airports(), known_zones())
     docs = weather_documents(weather_responses(spark, tables_dir))
     return match_weather(flights, docs)
 

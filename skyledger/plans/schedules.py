@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.json import as_element_array, has_key, is_array, is_json_null, is_object, parse_body, vget
 from skyledger.plans.reference import ReferenceData
 from skyledger.sources.store import append_table, append_with_ids
-from skyledger.sources.tables import new_scratch_dir, read_table
+from skyledger.sources.tables import new_scratch_dir, read_table, spread
 
 # The seven requested days start on this date.
 SCHEDULE_START = "2025-05-28"
@@ -27,7 +27,7 @@ GRID_BROADCAST_LIMIT = 50_000
 
 
 def schedule_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "schedule_responses")
+    return spread(read_table(spark, tables_dir, "schedule_responses"))
 
 
 def schedule_entries(responses: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from skyledger.functions.urls import with_query
 from skyledger.operators.keys import first_per_key, latest_per_key
 from skyledger.plans.reference import ReferenceData
 from skyledger.sources.store import append_table
-from skyledger.sources.tables import new_scratch_dir, read_table
+from skyledger.sources.tables import new_scratch_dir, read_table, spread
 
 VALIDITY_MINUTES = 90
 DOCUMENT_COLUMNS = (
@@ -45,7 +45,7 @@ WEATHER_API = "https://weather.api.invalid/data/2.5/weather"
 
 
 def weather_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "weather_responses")
+    return spread(read_table(spark, tables_dir, "weather_responses"))
 
 
 def _parsed(responses: DataFrame) -> DataFrame:

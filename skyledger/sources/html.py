@@ -9,12 +9,18 @@ expressions on its output.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# Ship this module's code with the task, so Python workers need not have the
+# package installed (only the standard library and pandas).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ROW_SCHEMA = "fetch_id bigint, row_pos int, cells array<string>"
 
 
@@ -114,7 +120,14 @@ def html_table_rows(pages: DataFrame, key: str = "fetch_id", html: str = "html")
     """One row per data row of each page: ``(fetch_id, row_pos, cells)``.
 
     Only the key and the page text go to Python; pages are whole, never cut.
+    Parsing is CPU-bound Python, so when the scan yields fewer tasks than the
+    cluster has cores (a few large files), pages are spread over all cores
+    first; a large input already has enough splits and is not shuffled.
     """
+    source = pages.select(key, html)
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if source.rdd.getNumPartitions() < cores:
+        source = source.repartition(cores)
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -126,4 +139,4 @@ def html_table_rows(pages: DataFrame, key: str = "fetch_id", html: str = "html")
                     cells.append(row)
             yield pd.DataFrame({"fetch_id": pd.Series(ids, dtype="int64"), "row_pos": pd.Series(positions, dtype="int32"), "cells": cells})
 
-    return pages.select(key, html).mapInPandas(extract, ROW_SCHEMA)
+    return source.mapInPandas(extract, ROW_SCHEMA)

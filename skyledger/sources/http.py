@@ -11,6 +11,7 @@ the result once (write it) before anything reads it twice.
 
 from __future__ import annotations
 
+import sys
 import time
 import urllib.error
 import urllib.request
@@ -18,8 +19,13 @@ from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# Ship this module's code with the task, so Python workers need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Transport = Callable[[str], tuple[int, str | None]]
 RATE_LIMITED = 429
 
