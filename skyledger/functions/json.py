@@ -9,7 +9,7 @@ an absent key.  Everything stays in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Names.Name entries: a language code and the text under "$".
@@ -27,6 +27,17 @@ def parse_body(c: Column | str) -> Column:
     return F.try_parse_json(_col(c))
 
 
+def with_parsed_body(df: DataFrame, body: str = "body", alias: str = "_v") -> DataFrame:
+    """Add the parsed body as a column that is computed exactly once per row.
+
+    Filters on a parsed value would otherwise be pushed below the projection
+    that parses it, with the parse copied into every predicate; a
+    one-element ``explode`` keeps the parsed value a real column, so filters
+    on it stay above and parsing happens once.
+    """
+    return df.select("*", F.explode(F.array(parse_body(F.col(body)))).alias(alias))
+
+
 def vget(v: Column, path: str, type_: str = "variant") -> Column:
     """Field at a JSON path, cast to ``type_``; null when missing or not castable."""
     return F.try_variant_get(v, F.lit(path), type_)
@@ -43,11 +54,12 @@ def is_json_null(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(variant_type(v).startswith("OBJECT"), F.lit(False))
+    """True for a JSON object (a cast to an empty struct succeeds only for objects)."""
+    return F.try_variant_get(v, F.lit("$"), "struct<>").isNotNull()
 
 
 def is_array(v: Column) -> Column:
-    return F.coalesce(variant_type(v).startswith("ARRAY"), F.lit(False))
+    return F.try_variant_get(v, F.lit("$"), "array<variant>").isNotNull()
 
 
 def is_number(v: Column) -> Column:

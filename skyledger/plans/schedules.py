@@ -12,7 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.json import as_element_array, has_key, is_array, is_json_null, is_object, parse_body, vget
+from skyledger.functions.json import (
+    as_element_array,
+    has_key,
+    is_array,
+    is_json_null,
+    is_object,
+    parse_body,
+    vget,
+    with_parsed_body,
+)
 from skyledger.plans.reference import ReferenceData
 from skyledger.sources.store import append_table, append_with_ids
 from skyledger.sources.tables import new_scratch_dir, read_table, spread
@@ -36,8 +45,7 @@ def schedule_entries(responses: DataFrame) -> DataFrame:
     A lone object counts as one entry; a missing path gives none.  Adds
     ``entry_pos`` and ``reject_reason`` (``connection``, ``no_carrier`` or null).
     """
-    v = parse_body(F.col("body"))
-    ok = responses.filter(F.col("status") == 200).select("*", v.alias("_v")).filter(F.col("_v").isNotNull())
+    ok = with_parsed_body(responses.filter(F.col("status") == 200)).filter(F.col("_v").isNotNull())
     node = vget(F.col("_v"), "$.ScheduleResource.Schedule")
     exploded = ok.select(
         "response_id",

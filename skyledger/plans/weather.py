@@ -21,7 +21,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.json import has_key, is_array, is_integral, is_json_null, is_number, is_object, parse_body, vget
+from skyledger.functions.json import (
+    has_key,
+    is_array,
+    is_integral,
+    is_json_null,
+    is_number,
+    is_object,
+    vget,
+    with_parsed_body,
+)
 from skyledger.functions.time import plus_minutes, utc_day, utc_instant, utc_month
 from skyledger.functions.urls import with_query
 from skyledger.operators.keys import first_per_key, latest_per_key
@@ -49,11 +58,7 @@ def weather_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    v = parse_body(F.col("body"))
-    return responses.select(
-        "*",
-        v.alias("_v"),
-    ).select(
+    return with_parsed_body(responses).select(
         "*",
         vget(F.col("_v"), "$.main.temp").alias("_temp"),
         vget(F.col("_v"), "$.wind.speed").alias("_wind"),

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from skyledger.sources.tables import spread
+
 # Ship this module's code with the task, so Python workers need not have the
 # package installed (only the standard library and pandas).
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -124,10 +126,7 @@ def html_table_rows(pages: DataFrame, key: str = "fetch_id", html: str = "html")
     cluster has cores (a few large files), pages are spread over all cores
     first; a large input already has enough splits and is not shuffled.
     """
-    source = pages.select(key, html)
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if source.rdd.getNumPartitions() < cores:
-        source = source.repartition(cores)
+    source = spread(pages.select(key, html))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -132,7 +132,10 @@ def merge_latest(
     if stored is None:
         merged = fresh
     else:
-        current = stored.filter(F.col(partition_col).isin(touched_partitions(fresh, partition_col))).select(*fresh.columns)
+        # The partition column is a function of the key, so the raw updates
+        # name the touched partitions without ranking them first.
+        touched = touched_partitions(updates, partition_col)
+        current = stored.filter(F.col(partition_col).isin(touched)).select(*fresh.columns)
         merged = latest_per_key(current.unionByName(fresh), key, newest_first)
     merged.write.parquet(staging_dir)
     (

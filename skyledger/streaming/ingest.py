@@ -114,23 +114,26 @@ def maintain_hourly_windows(
     windows_path = f"{store}/windows"
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        tag = f"{batch_id}-{uuid.uuid4().hex}"
         docs = weather_documents(batch, keep=("body",)).withColumn("_body_hash", F.sha2("body", 256)).drop("body")
         docs = first_per_key(docs, ["airport", "timestamp", "_body_hash"], ["response_id"])
-        docs = docs.withColumn("month", utc_month("timestamp"))
-        touched = touched_partitions(docs, "month")
+        # Parse once: the batch's distinct documents are staged, then read twice.
+        batch_docs = f"{store}/_staging/batch-{tag}"
+        docs.withColumn("month", utc_month("timestamp")).write.parquet(batch_docs)
+        docs = spark.read.parquet(batch_docs)
+        months = touched_partitions(docs, "month")
+        if not months:
+            return
         seen = read_stored(spark, seen_path)
         if seen is not None:
-            known = seen.filter(F.col("month").isin(touched)).select("airport", "timestamp", "_body_hash")
+            known = seen.filter(F.col("month").isin(months)).select("airport", "timestamp", "_body_hash")
             docs = docs.join(known, ["airport", "timestamp", "_body_hash"], "left_anti")
-        staged = f"{store}/_staging/docs-{batch_id}-{uuid.uuid4().hex}"
-        docs.write.parquet(staged)
-        append_table(spark.read.parquet(staged), seen_path, partition_by=("month",))
-        months = touched_partitions(spark.read.parquet(staged), "month")
-        if not months:
-            return
+        new_docs = f"{store}/_staging/new-{tag}"
+        docs.write.parquet(new_docs)
+        append_table(spark.read.parquet(new_docs), seen_path, partition_by=("month",))
         affected = spark.read.parquet(seen_path).filter(F.col("month").isin(months))
         fresh = hourly_windows(affected).withColumn("month", utc_month("window_start"))
-        staged_windows = f"{store}/_staging/windows-{batch_id}-{uuid.uuid4().hex}"
+        staged_windows = f"{store}/_staging/windows-{tag}"
         fresh.write.parquet(staged_windows)
         (
             partitioned(spark.read.parquet(staged_windows), ["month"])
