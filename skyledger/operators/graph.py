@@ -15,29 +15,36 @@ def shortest_hops(edges: DataFrame, max_hops: int | None = None) -> DataFrame:
     every ordered pair of different vertices where ``dst`` is reachable from
     ``src``.  Each wave extends the pairs found in the previous wave by one
     edge and keeps only pairs not reached before (an anti join), so every pair
-    is produced once, at its shortest distance.  Waves are written to the
-    shared scratch folder so lineage does not grow with the diameter.  A
+    is produced once, at its shortest distance.  Each wave is written to the
+    shared scratch folder, so every wave's plan reads files, not the lineage of
+    the waves before it.  A
     hub vertex makes the extension join skewed; adaptive execution splits the
     hot partition (or broadcasts the edge list when it is measured small).
     """
     e = materialize(edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct(), "graph-edges")
-    reached = e.select("src", "dst", F.lit(1).alias("hops"))
-    frontier = reached
+    waves = [e.select("src", "dst", F.lit(1).alias("hops"))]
     hops = 1
     while max_hops is None or hops < max_hops:
+        reached = _union(waves).select("src", "dst")
         step = (
-            frontier.alias("f")
+            waves[-1].alias("f")
             .join(e.alias("e"), F.col("f.dst") == F.col("e.src"))
             .select(F.col("f.src").alias("src"), F.col("e.dst").alias("dst"))
             .filter(F.col("src") != F.col("dst"))
             .distinct()
-            .join(reached.select("src", "dst"), ["src", "dst"], "left_anti")
+            .join(reached, ["src", "dst"], "left_anti")
             .select("src", "dst", F.lit(hops + 1).alias("hops"))
         )
         step = materialize(step, "graph-wave")
         if step.isEmpty():
             break
-        reached = materialize(reached.unionByName(step), "graph-reached")
-        frontier = step
+        waves.append(step)
         hops += 1
-    return reached
+    return _union(waves)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
