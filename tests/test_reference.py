@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.plans import reference as ref
 from tests.oracle import assert_same, duck, spark_rows, sql_rows
@@ -95,3 +96,93 @@ def test_crawl_closure_follows_links(spark, sf_dir):
     assert len(starts) == 5
     waves = sorted({w for w, _ in rows.values()})
     assert waves == list(range(len(waves)))
+
+
+def _page(endpoint, offset, status, body, second):
+    return (100 + offset + second, endpoint, offset, f"https://ref.example/{endpoint}?limit=100&offset={offset}", status, body, second)
+
+
+def _country_body(codes, next_offset=None, link_object=False):
+    # Page bodies made up for the test.
+    records = ",".join(f'{{"CountryCode":"{c}","Names":{{"Name":{{"@LanguageCode":"EN","$":"N{c}"}}}}}}' for c in codes)
+    if link_object:
+        links = '{"@Rel":"self","@Href":"x"}'
+    else:
+        links = '[{"@Rel":"self","@Href":"x"}' + (
+            f',{{"@Rel":"next","@Href":"https://ref.example/countries?limit=100&offset={next_offset}"}}' if next_offset is not None else ""
+        ) + "]"
+    return f'{{"CountryResource":{{"Countries":{{"Country":[{records}]}},"Meta":{{"Link":{links}}}}}}}'
+
+
+def _pages_frame(spark, rows):
+    return spark.createDataFrame(
+        rows, "response_id long, endpoint string, page_offset long, url string, status int, body string, second int"
+    ).withColumn("fetched_at", F.timestamp_seconds(F.col("second"))).drop("second")
+
+
+def test_page_walk_rules(spark):
+    rows = [
+        _page("countries", 0, 200, _country_body(["AA"], 100), 1),
+        _page("countries", 100, 404, '{"error":1}', 2),
+        _page("countries", 200, 429, None, 3),
+        _page("countries", 200, 200, _country_body(["BB"], 300), 13),
+        _page("countries", 300, 500, None, 14),
+        _page("countries", 400, 200, _country_body(["CC"], 500), 15),
+    ]
+    out = {r.page_offset: (r.kept, r.end_reason, r.record_count) for r in ref.page_cutoff_frame(_pages_frame(spark, rows)).collect()}
+    assert out == {0: (True, None, 1), 100: (False, None, None), 200: (True, None, 1), 300: (False, "error", None), 400: (False, None, 1)}
+
+
+def test_page_walk_stops_without_next_link(spark):
+    rows = [
+        _page("countries", 0, 200, _country_body(["AA"], None, link_object=True), 1),
+        _page("countries", 100, 200, _country_body(["BB"], 200), 2),
+        _page("countries", 200, 200, '{"CountryResource":{"Countries":{"Country":[]}}}', 3),
+    ]
+    out = {r.page_offset: (r.kept, r.end_reason) for r in ref.page_cutoff_frame(_pages_frame(spark, rows)).collect()}
+    assert out == {0: (True, "no_next_link"), 100: (False, None), 200: (False, None)}
+
+
+def test_localized_name_rules(spark):
+    from skyledger.functions.json import localized_name
+
+    # Name fields made up for the test.
+    names = [
+        '[{"@LanguageCode":"DE","$":"Alfa"},{"@LanguageCode":"EN","$":"Alpha"}]',
+        '[{"@LanguageCode":"DE","$":"Alfa"}]',
+        '{"@LanguageCode":"FR","$":"Bravo"}',
+        '[{"@LanguageCode":"en"},{"@LanguageCode":"EN","$":"Later"}]',
+        '[{"@LanguageCode":"eN","$":"Mixed"}]',
+    ]
+    df = spark.createDataFrame([(n,) for n in names], "n string").select(F.parse_json("n").alias("v"))
+    lists_ok = [r[0] for r in df.select(localized_name(F.col("v"))).collect()]
+    objects_only = [r[0] for r in df.select(localized_name(F.col("v"), accept_lists=False)).collect()]
+    assert lists_ok == ["Alpha", None, "Bravo", None, "Mixed"]
+    assert objects_only == [None, None, "Bravo", None, None]
+
+
+def test_required_fields_then_first_valid_record_wins(spark):
+    recs = spark.createDataFrame(
+        [
+            ("countries", 0, 0, '{"CountryCode":"AA","Names":{"Name":[{"@LanguageCode":"DE","$":"x"}]}}'),
+            ("countries", 0, 1, '{"CountryCode":"AA","Names":{"Name":{"@LanguageCode":"DE","$":"X"}}}'),
+            ("countries", 100, 0, '{"CountryCode":"AA","Names":{"Name":{"@LanguageCode":"DE","$":"Y"}}}'),
+            ("countries", 100, 1, '{"CountryCode":"","Names":{"Name":{"@LanguageCode":"DE","$":"Z"}}}'),
+            ("countries", 100, 2, '{"CountryCode":" ","Names":{"Name":{"@LanguageCode":"DE","$":"W"}}}'),
+        ],
+        "endpoint string, page_offset long, record_pos int, record string",
+    ).withColumn("record", F.parse_json("record"))
+    got = sorted(tuple(r) for r in ref.dimension_rows(recs, "countries").collect())
+    assert got == [(" ", "W"), ("AA", "X")]
+
+
+def test_url_offset_rules(spark):
+    from skyledger.functions.urls import set_offset, url_offset
+
+    df = spark.createDataFrame(
+        [("https://h/x?limit=100&offset=6800",), ("https://h/x?limit=100",), ("https://h/x?offset=abc",), ("https://h/x?xoffset=5&offset=7&offset=9",)],
+        "u string",
+    )
+    assert [r[0] for r in df.select(url_offset(F.col("u"))).collect()] == [6800, None, None, 7]
+    moved = [r[0] for r in df.select(set_offset(F.col("u"), F.lit(200))).collect()]
+    assert moved[0] == "https://h/x?limit=100&offset=200" and moved[1] == "https://h/x?limit=100&offset=200"
