@@ -42,13 +42,15 @@ def scratch_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and staged tables.
 
     Read from ``spark.checkpoint.dir``, which a cluster points at shared
-    storage; the session's checkpoint directory is the fallback.
+    storage; the session's checkpoint directory and then a folder in the
+    table warehouse (also shared on a cluster) are the fallbacks.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = f"{warehouse.rstrip('/')}/_skyledger_scratch"
     return root.rstrip("/")
 
 
@@ -57,12 +59,6 @@ def new_scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/skyledger/{name}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write under the configured scratch root."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{scratch_root(spark)}/skyledger/rdd-checkpoints")
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the scratch root and read it back.
 
