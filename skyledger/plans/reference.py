@@ -194,24 +194,26 @@ def page_crawl_closure(spark: SparkSession, tables_dir: str, max_waves: int = 10
     edges = materialize(per_url.select("endpoint", "url", next_url.alias("next_url")), "crawl-edges")
     landed = pages.select("endpoint", "url").distinct()
     start = landed.filter(url_offset(F.col("url")) == 0).select("endpoint", "url", F.lit(0).alias("wave"))
-    reached = materialize(start, "crawl-reached")
-    frontier = reached
-    wave = 0
-    while wave < max_waves:
+    waves = [materialize(start, "crawl-wave")]
+    while len(waves) <= max_waves:
+        reached = waves[0]
+        for w in waves[1:]:
+            reached = reached.unionByName(w)
         step = (
-            frontier.join(edges, ["endpoint", "url"])
+            waves[-1].join(edges, ["endpoint", "url"])
             .filter(F.col("next_url").isNotNull())
             .select("endpoint", F.col("next_url").alias("url"))
             .distinct()
-            .join(reached, ["endpoint", "url"], "left_anti")
-            .select("endpoint", "url", F.lit(wave + 1).alias("wave"))
+            .join(reached.select("endpoint", "url"), ["endpoint", "url"], "left_anti")
+            .select("endpoint", "url", F.lit(len(waves)).alias("wave"))
         )
         step = materialize(step, "crawl-wave")
         if step.isEmpty():
             break
-        reached = materialize(reached.unionByName(step), "crawl-reached")
-        frontier = step
-        wave += 1
+        waves.append(step)
+    reached = waves[0]
+    for w in waves[1:]:
+        reached = reached.unionByName(w)
     flagged = landed.select("endpoint", "url", F.lit(True).alias("landed"))
     return reached.join(flagged, ["endpoint", "url"], "left").select(
         "endpoint", "url", F.col("wave").cast("int"), F.coalesce("landed", F.lit(False)).alias("landed")

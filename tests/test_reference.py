@@ -186,3 +186,29 @@ def test_url_offset_rules(spark):
     assert [r[0] for r in df.select(url_offset(F.col("u"))).collect()] == [6800, None, None, 7]
     moved = [r[0] for r in df.select(set_offset(F.col("u"), F.lit(200))).collect()]
     assert moved[0] == "https://h/x?limit=100&offset=200" and moved[1] == "https://h/x?limit=100&offset=200"
+
+
+def test_crawl_closure_matches_breadth_first_search(spark, sf_dir, con):
+    rows = con.execute(
+        f"SELECT p.endpoint, p.url, n.next_url FROM api_pages p JOIN ({ref.NEXT_PAGE_REQUESTS_SQL}) n USING (response_id) "
+        "QUALIFY row_number() OVER (PARTITION BY p.endpoint, p.url ORDER BY p.fetched_at DESC, p.response_id DESC) = 1"
+    ).fetchall()
+    nxt = {(e, u): n for e, u, n in rows}
+    landed = {(e, u) for e, u, _ in rows}
+    want = {}
+    for e, u in landed:
+        if u.endswith("offset=0") or "offset=0&" in u:
+            want[(e, u)] = 0
+    frontier = list(want)
+    wave = 0
+    while frontier:
+        wave += 1
+        new = []
+        for key in frontier:
+            n = nxt.get(key)
+            if n is not None and (key[0], n) not in want:
+                want[(key[0], n)] = wave
+                new.append((key[0], n))
+        frontier = new
+    got = {(r.endpoint, r.url): (r.wave, r.landed) for r in ref.page_crawl_closure(spark, sf_dir).collect()}
+    assert got == {k: (w, k in landed) for k, w in want.items()}
