@@ -200,6 +200,22 @@ def flight_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def store_flight_details(details: DataFrame, path: str) -> None:
+    """Write flight details laid out for reading by route, date, airline or aircraft.
+
+    Partitioned by departure month (date-range reads prune folders) and sorted
+    within files by route, then date, then airline and aircraft, so Parquet
+    row-group statistics let route, airline or aircraft filters skip most of
+    a file.  This layout stands in for the secondary indexes of a database.
+    """
+    laid_out = (
+        details.withColumn("departure_month", F.trunc("departure_date", "month"))
+        .repartition("departure_month")
+        .sortWithinPartitions("departure_airport", "arrival_airport", "departure_date", "airline", "equipment_aircraft_code")
+    )
+    laid_out.write.mode("overwrite").partitionBy("departure_month").parquet(path)
+
+
 # Reference SQL (DuckDB) for the enrichment jobs, over the landed tables.
 
 FLIGHTS_WITH_WEATHER_BASE_SQL = f"""

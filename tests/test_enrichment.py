@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,3 +86,18 @@ def test_odd_tables(spark, data_root):
     assert_same(enrichment.flights_with_weather(spark, odd), c, enrichment.FLIGHTS_WITH_WEATHER_SQL)
     assert_same(enrichment.flight_details(spark, odd), c, enrichment.FLIGHT_DETAILS_SQL)
     assert_same(enrichment.route_distance(spark, odd), c, enrichment.ROUTE_DISTANCE_SQL)
+
+
+def test_stored_details_prune_by_month(spark, small_dir, tmp_path):
+    details = enrichment.flight_details(spark, small_dir)
+    path = str(tmp_path / "details")
+    enrichment.store_flight_details(details, path)
+    stored = spark.read.parquet(path)
+    assert stored.count() == details.count()
+    one = stored.filter(F.col("departure_month") == F.to_date(F.lit("2024-01-01")))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        one.explain("formatted")
+    partition_filters = [line for line in buf.getvalue().splitlines() if line.startswith("PartitionFilters")]
+    assert partition_filters and "2024-01-01" in partition_filters[0]
+    assert one.count() == details.filter(F.trunc("departure_date", "month") == F.to_date(F.lit("2024-01-01"))).count()
