@@ -111,3 +111,61 @@ def test_reconciliation_matches_feed(spark, sf_dir):
     out = tracker.tracker_feed_reconciliation(spark, sf_dir)
     assert out.filter(F.col("std_matches") != (F.col("tracker_std") == F.col("feed_std"))).count() == 0
     assert out.select("flight_number", "departure_date").distinct().count() == out.count()
+
+
+def _brute_history(spark, tables):
+    pages = spark.read.parquet(os.path.join(tables, "tracker_pages.parquet")).collect()
+    out = []
+    for p in pages:
+        for pos, cells in enumerate(brute_force_rows(p.html)):
+            if len(cells) >= 12:
+                out.append((p.fetch_id, pos, p.flight_number.strip().upper(), p.fetched_at, cells))
+    return out
+
+
+def _clock(text):
+    m = re.fullmatch(r"([01]?[0-9]|2[0-3]):([0-5][0-9])", text or "")
+    return int(m.group(1)) * 60 + int(m.group(2)) if m else None
+
+
+def test_departure_delays_match_brute_force(spark, sf_dir):
+    want = {}
+    for fetch_id, pos, number, _, cells in _brute_history(spark, sf_dir):
+        std, atd = _clock(cells[7]), _clock(cells[8])
+        if std is not None and atd is not None:
+            want[(fetch_id, pos)] = (number, cells[2], (atd - std + 720) % 1440 - 720)
+    got = {(r.fetch_id, r.row_pos): (r.flight_number, r.date, r.departure_delay) for r in tracker.tracker_departure_delays(spark, sf_dir).collect()}
+    assert got == want
+
+
+def test_reconciliation_matches_brute_force(spark, sf_dir):
+    import datetime as dt
+
+    from tests.oracle import duck
+
+    latest = {}
+    for fetch_id, pos, number, fetched_at, cells in _brute_history(spark, sf_dir):
+        key = (number, cells[2])
+        rank = (fetched_at, fetch_id, -pos)
+        if key not in latest or rank > latest[key][0]:
+            latest[key] = (rank, cells[7])
+    feed = {
+        (a + n, d): t[:5]
+        for a, n, d, t in duck(sf_dir).execute(
+            "SELECT marketing_carrier_airline_id, marketing_carrier_flight_number, departure_schedule_date, departure_schedule_time "
+            "FROM flight_records QUALIFY row_number() OVER (PARTITION BY marketing_carrier_airline_id, marketing_carrier_flight_number, "
+            "departure_schedule_date ORDER BY received_at DESC, message_id DESC) = 1"
+        ).fetchall()
+    }
+    want = {}
+    for (number, date_text), (_, std) in latest.items():
+        try:
+            day = dt.datetime.strptime(date_text, "%d %b %Y").date()
+        except ValueError:
+            continue
+        if (number, day) in feed:
+            clock = _clock(std)
+            tracker_std = f"{clock // 60:02d}:{clock % 60:02d}" if clock is not None else std
+            want[(number, day)] = (tracker_std, feed[(number, day)], tracker_std == feed[(number, day)])
+    got = {(r.flight_number, r.departure_date): (r.tracker_std, r.feed_std, r.std_matches) for r in tracker.tracker_feed_reconciliation(spark, sf_dir).collect()}
+    assert got == want
