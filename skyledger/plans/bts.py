@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import is_decimal_text, measure_value
-from skyledger.sources.store import append_with_ids, read_stored
+from skyledger.sources.store import append_table, append_with_ids, read_stored
 from skyledger.sources.tables import new_scratch_dir, read_table_in_arrival_order
 
 # The 15 measure columns of a delay-cause line, in file order.
@@ -103,7 +103,10 @@ def load_bts_batch(spark: SparkSession, lines: DataFrame, history_path: str, bat
 def bts_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load every delay-cause line into the typed delay history with surrogate ids."""
     store = store_dir or new_scratch_dir(spark, "bts_load")
-    load_bts_batch(spark, bts_lines(spark, tables_dir), f"{store}/bts_flight_history")
+    lines = bts_lines(spark, tables_dir)
+    # Over-long codes or names are reported next to the table; the lines are still loaded.
+    append_table(text_length_violations(lines), f"{store}/bts_length_violations")
+    load_bts_batch(spark, lines, f"{store}/bts_flight_history")
     return spark.read.parquet(f"{store}/bts_flight_history").select(*HISTORY_COLUMNS)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.json import as_element_array, localized_name, next_link, parse_body, vget
 from skyledger.functions.text import is_present
 from skyledger.operators.keys import first_per_key, latest_per_key
-from skyledger.sources.store import append_new_keys
+from skyledger.sources.store import append_new_keys, append_table
 from skyledger.sources.tables import materialize, new_scratch_dir, read_table
 from skyledger.functions.urls import set_offset, url_offset
 
@@ -346,8 +346,14 @@ TABLE_NAMES = {"countries": "countries", "cities": "cities", "airports": "airpor
 
 
 def store_dimension(spark: SparkSession, rows: DataFrame, endpoint: str, store_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Append new keys to the stored dimension table; return ``(inserted, already_stored)``."""
-    return append_new_keys(spark, rows, f"{store_dir}/{TABLE_NAMES[endpoint]}", [KEYS[endpoint]])
+    """Append new keys to the stored dimension table; return ``(inserted, already_stored)``.
+
+    Rows whose key is already stored are not inserted; they are appended to a
+    report table ``<table>_already_stored`` next to the dimension.
+    """
+    inserted, known = append_new_keys(spark, rows, f"{store_dir}/{TABLE_NAMES[endpoint]}", [KEYS[endpoint]])
+    append_table(known, f"{store_dir}/{TABLE_NAMES[endpoint]}_already_stored")
+    return inserted, known
 
 
 def _load(endpoint: str):

@@ -212,3 +212,10 @@ def test_crawl_closure_matches_breadth_first_search(spark, sf_dir, con):
         frontier = new
     got = {(r.endpoint, r.url): (r.wave, r.landed) for r in ref.page_crawl_closure(spark, sf_dir).collect()}
     assert got == {k: (w, k in landed) for k, w in want.items()}
+
+
+def test_rerun_reports_already_stored_keys(spark, sf_dir, tmp_store):
+    first = ref.countries_load(spark, sf_dir, store_dir=tmp_store).count()
+    ref.countries_load(spark, sf_dir, store_dir=tmp_store)
+    assert spark.read.parquet(f"{tmp_store}/countries").count() == first
+    assert spark.read.parquet(f"{tmp_store}/countries_already_stored").count() == first
