@@ -97,3 +97,17 @@ def test_route_count_within_five_percent(spark, sf_dir, con):
     for r in schedules.approx_route_count(spark, sf_dir).collect():
         n, m = exact[r.airline_code]
         assert r.rows == m and abs(r.routes - n) <= 0.05 * n
+
+
+def test_stream_restart_neither_loses_nor_repeats(spark, small_dir, tmp_path):
+    src = spark.read.parquet(os.path.join(small_dir, "schedule_responses.parquet"))
+    ordered = src.withColumn("_pos", F.monotonically_increasing_id())
+    half = src.count() // 2
+    landing = str(tmp_path / "landing")
+    ordered.filter(F.col("_pos") < half).drop("_pos").coalesce(1).write.parquet(landing)
+    args = dict(store=str(tmp_path / "store"), checkpoint=str(tmp_path / "ckpt"))
+    ingest.ingest_schedules(spark, landing, **args)
+    ordered.filter(F.col("_pos") >= half).drop("_pos").coalesce(1).write.mode("append").parquet(landing)
+    ingest.ingest_schedules(spark, landing, **args)
+    out = ingest.ingest_schedules(spark, landing, **args)
+    assert spark_rows(out) == spark_rows(schedules.schedule_rows(src))

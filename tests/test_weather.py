@@ -116,3 +116,20 @@ def test_stream_restart_neither_loses_nor_repeats(spark, small_dir, tmp_path):
     ingest.ingest_weather(spark, landing, **args)
     want = weather.weather_documents(src).select(*weather.DOCUMENT_COLUMNS)
     assert spark_rows(out) == spark_rows(want)
+
+
+def test_hourly_windows_across_restarts_count_late_rows_once(spark, small_dir, tmp_path):
+    src = spark.read.parquet(os.path.join(small_dir, "weather_responses.parquet"))
+    ordered = src.withColumn("_pos", F.monotonically_increasing_id())
+    n = src.count()
+    landing = str(tmp_path / "landing")
+    ordered.filter(F.col("_pos") >= n // 2).drop("_pos").coalesce(1).write.parquet(landing)
+    args = dict(store=str(tmp_path / "state"), checkpoint=str(tmp_path / "ckpt"))
+    ingest.maintain_hourly_windows(spark, landing, **args)
+    # Earlier rows arrive late, together with repeated landings of rows already seen (new ids).
+    late = ordered.filter(F.col("_pos") < n // 2).drop("_pos")
+    again = ordered.filter(F.col("_pos") >= n - 20).drop("_pos").withColumn("response_id", F.col("response_id") + 10**9)
+    late.unionByName(again).coalesce(1).write.mode("append").parquet(landing)
+    out = ingest.maintain_hourly_windows(spark, landing, **args)
+    want = weather.hourly_windows(weather.distinct_documents(src))
+    assert spark_rows(out) == spark_rows(want.select(*out.columns))
