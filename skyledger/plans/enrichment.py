@@ -28,7 +28,13 @@ from skyledger.plans.flights import (
     with_delays,
 )
 from skyledger.plans.reference import AIRCRAFT_LOAD_SQL, AIRLINES_LOAD_SQL, AIRPORTS_LOAD_SQL, ReferenceData
-from skyledger.plans.weather import VALIDITY_MINUTES, WEATHER_SNAPSHOTS_SQL, weather_documents, weather_responses
+from skyledger.plans.weather import (
+    LATEST_WEATHER_SQL,
+    VALIDITY_MINUTES,
+    WEATHER_SNAPSHOTS_SQL,
+    weather_documents,
+    weather_responses,
+)
 
 EARTH_RADIUS_KM = 6371.0
 BUCKET_MICROS = VALIDITY_MINUTES * MICROS_PER_MINUTE
@@ -272,3 +278,10 @@ FROM f LEFT JOIN ({AIRLINES_LOAD_SQL}) al ON f.airline = al.airline_code
 LEFT JOIN ({AIRCRAFT_LOAD_SQL}) ac ON f.equipment_aircraft_code = ac.aircraft_code
 LEFT JOIN a a1 ON f.departure_airport = a1.iata_code LEFT JOIN a a2 ON f.arrival_airport = a2.iata_code
 """
+
+LOCATED_AIRPORT_WEATHER_SQL = f"""
+SELECT a.iata_code AS airport, a.latitude AS lat, a.longitude AS lon, w.response_id, w.timestamp, w.valid_until,
+       w.temperature, w.wind_speed, w.visibility, w.conditions
+FROM ({AIRPORTS_LOAD_SQL}) a JOIN ({LATEST_WEATHER_SQL}) w ON w.airport = a.iata_code
+WHERE a.latitude IS NOT NULL AND a.longitude IS NOT NULL
+"""

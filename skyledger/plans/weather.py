@@ -259,6 +259,19 @@ def weather_requests(
     )
 
 
+def located_airport_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest weather document of every loaded airport with both coordinates.
+
+    An inner join of the weather request list with the latest document per
+    airport: an airport whose polls never produced a document is dropped, as
+    a failed lookup drops it from a polling run.
+    """
+    requests = weather_requests(spark, tables_dir).select("airport", "lat", "lon")
+    return requests.join(latest_weather(spark, tables_dir), "airport").select(
+        "airport", "lat", "lon", "response_id", "timestamp", "valid_until", "temperature", "wind_speed", "visibility", "conditions"
+    )
+
+
 # Reference SQL (DuckDB) for the weather jobs, over the landed tables.
 
 _SQL_NUMBER = "json_type(body, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"

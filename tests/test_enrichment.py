@@ -101,3 +101,9 @@ def test_stored_details_prune_by_month(spark, small_dir, tmp_path):
     partition_filters = [line for line in buf.getvalue().splitlines() if line.startswith("PartitionFilters")]
     assert partition_filters and "2024-01-01" in partition_filters[0]
     assert one.count() == details.filter(F.trunc("departure_date", "month") == F.to_date(F.lit("2024-01-01"))).count()
+
+
+def test_located_airport_weather_matches_sql(spark, sf_dir, con):
+    from skyledger.plans import weather
+
+    assert_same(weather.located_airport_weather(spark, sf_dir), con, enrichment.LOCATED_AIRPORT_WEATHER_SQL)
