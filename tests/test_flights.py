@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.plans import flights
 from skyledger.streaming import ingest
-from tests.oracle import assert_same, duck, spark_rows, sql_rows
+from tests.oracle import assert_same, duck, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -39,9 +39,9 @@ def test_upsert_matches_sql_and_replay_changes_nothing(spark, sf_dir, con, tmp_s
     assert_same(again, con, flights.FLIGHT_HISTORY_SQL)
 
 
-def test_upsert_ignores_older_message_arriving_late(spark, tmp_path):
-    cols = "marketing_carrier_airline_id string, marketing_carrier_flight_number string, departure_schedule_date date"
-    base = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "flight_records.parquet")).limit(1)
+def test_upsert_ignores_older_message_arriving_late(spark, small_dir, tmp_path):
+    src = spark.read.parquet(os.path.join(small_dir, "flight_records.parquet"))
+    base = spark.createDataFrame(src.limit(1).collect(), src.schema)
     newer = base.withColumn("received_at", F.to_timestamp(F.lit("2024-01-02 10:00:00"))).withColumn("message_id", F.lit(2).cast("bigint")).withColumn("flight_status", F.lit("LANDED"))
     older = base.withColumn("received_at", F.to_timestamp(F.lit("2024-01-01 10:00:00"))).withColumn("message_id", F.lit(3).cast("bigint")).withColumn("flight_status", F.lit("SCHEDULED"))
     history = str(tmp_path / "h")
@@ -49,7 +49,6 @@ def test_upsert_ignores_older_message_arriving_late(spark, tmp_path):
     flights.merge_flight_messages(spark, history, older, str(tmp_path / "s2"))
     rows = spark.read.parquet(history).collect()
     assert len(rows) == 1 and rows[0].flight_status == "LANDED" and rows[0].message_id == 2
-    assert cols
 
 
 def test_delay_crosses_midnight(spark):

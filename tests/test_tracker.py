@@ -6,7 +6,6 @@ import html
 import os
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from skyledger.plans import tracker
