@@ -136,6 +136,13 @@ def html_table_rows(pages: DataFrame, key: str = "fetch_id", html: str = "html")
                     ids.append(page_id)
                     positions.append(pos)
                     cells.append(row)
-            yield pd.DataFrame({"fetch_id": pd.Series(ids, dtype="int64"), "row_pos": pd.Series(positions, dtype="int32"), "cells": cells})
+            yield pd.DataFrame(
+                {
+                    "fetch_id": pd.Series(ids, dtype="int64"),
+                    "row_pos": pd.Series(positions, dtype="int32"),
+                    # Explicit object dtype: an empty batch would otherwise become float64.
+                    "cells": pd.Series(cells, dtype=object),
+                }
+            )
 
     return source.mapInPandas(extract, ROW_SCHEMA)

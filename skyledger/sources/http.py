@@ -91,10 +91,10 @@ def fetch_responses(
                 attempts.append(n)
                 stamps.append(datetime.now(timezone.utc))
             out = batch.copy()
-            out["status"] = pd.Series(statuses, dtype="int32")
-            out["body"] = bodies
-            out["attempts"] = pd.Series(attempts, dtype="int32")
-            out["fetched_at"] = pd.to_datetime(stamps, utc=True)
+            out["status"] = pd.Series(statuses, dtype="int32", index=out.index)
+            out["body"] = pd.Series(bodies, dtype=object, index=out.index)
+            out["attempts"] = pd.Series(attempts, dtype="int32", index=out.index)
+            out["fetched_at"] = pd.Series(pd.to_datetime(stamps, utc=True), index=out.index)
             yield out
 
     return source.mapInPandas(run, schema)

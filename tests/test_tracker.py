@@ -168,3 +168,13 @@ def test_reconciliation_matches_brute_force(spark, sf_dir):
             want[(number, day)] = (tracker_std, feed[(number, day)], tracker_std == feed[(number, day)])
     got = {(r.flight_number, r.departure_date): (r.tracker_std, r.feed_std, r.std_matches) for r in tracker.tracker_feed_reconciliation(spark, sf_dir).collect()}
     assert got == want
+
+
+def test_pages_without_rows_in_their_own_batches(spark):
+    from skyledger.sources.html import html_table_rows
+
+    # Pages made up for the test; most have no table, so many batches come back empty.
+    table = '<table id="tbl-datatable"><tbody><tr class="data-row"><td>a</td></tr></tbody></table>'
+    pages = spark.createDataFrame([(i, table if i == 3 else "<p>none</p>") for i in range(12)], "fetch_id long, html string")
+    rows = html_table_rows(pages.repartition(12)).collect()
+    assert [(r.fetch_id, r.row_pos, list(r.cells)) for r in rows] == [(3, 0, ["a"])]
