@@ -87,7 +87,7 @@ def delay_pipeline() -> Pipeline:
     )
     onehot = OneHotEncoder(inputCols=["airline_ix", "airport_ix"], outputCols=["airline_vec", "airport_vec"], handleInvalid="keep")
     assemble = VectorAssembler(inputCols=[*NUMERIC_FEATURES, "airline_vec", "airport_vec"], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, elasticNetParam=0.0)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01, elasticNetParam=0.0)
     return Pipeline(stages=[index, onehot, assemble, model])
 
 
