@@ -58,7 +58,7 @@ def normalized_flight_number(c: Column | str) -> Column:
 def is_present(c: Column | str) -> Column:
     """A required field passes when it is neither null nor the empty string.
 
-    White space only passes, as in the source feed's own checks.
+    White space only passes: a blank value is still a value.
     """
     col = _col(c)
     return col.isNotNull() & (col != F.lit(""))

@@ -4,7 +4,7 @@ Schedule requests ask, for an origin, a destination and a day, which flights
 are scheduled.  Landed responses are parsed into one row per schedule entry;
 a connection (a list of legs) or an entry without a marketing carrier is
 rejected.  The request date is not stored, so a daily flight repeats once per
-requested day, as in the source feed.
+requested day; the repeats are kept.
 """
 
 from __future__ import annotations
