@@ -91,11 +91,13 @@ def append_new_keys(
         new_rows = df.join(stored_keys, list(key), "left_anti")
         known = df.join(stored_keys, list(key), "left_semi")
     staged = f"{path}/_staging-{uuid.uuid4().hex}"
-    # Stage first: the insert must not read the folder it writes into.
-    new_rows.write.parquet(staged)
-    inserted = spark.read.parquet(staged)
+    # Stage both sides first: the insert must not read the folder it writes
+    # into, and the report must describe the table as it was before the insert.
+    new_rows.write.parquet(f"{staged}/new")
+    known.write.parquet(f"{staged}/known")
+    inserted = spark.read.parquet(f"{staged}/new")
     append_table(inserted, path)
-    return inserted, known
+    return inserted, spark.read.parquet(f"{staged}/known")
 
 
 def touched_partitions(df: DataFrame, partition_col: str) -> list:
