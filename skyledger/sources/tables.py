@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Landed tables of the flight-data feeds, one Parquet dataset each.
 LANDED_TABLES = (
@@ -65,9 +66,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     Cuts lineage in iterative jobs; the written table survives lost executors,
     unlike a local checkpoint.
     """
+    return materialize_counted(df, name)[0]
+
+
+def materialize_counted(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, also returning the row count observed during the write."""
+    observation = Observation(name)
     path = new_scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return df.sparkSession.read.parquet(path), int(observation.get["rows"])
 
 
 def spread(df: DataFrame) -> DataFrame:
