@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sources.tables import materialize, materialize_counted
+from skyledger.sources.tables import materialize
 
 
 def shortest_hops(edges: DataFrame, max_hops: int | None = None) -> DataFrame:
@@ -35,8 +35,8 @@ def shortest_hops(edges: DataFrame, max_hops: int | None = None) -> DataFrame:
             .join(reached, ["src", "dst"], "left_anti")
             .select("src", "dst", F.lit(hops + 1).alias("hops"))
         )
-        step, found = materialize_counted(step, "graph-wave")
-        if found == 0:
+        step = materialize(step, "graph-wave")
+        if step.isEmpty():
             break
         waves.append(step)
         hops += 1

@@ -20,7 +20,7 @@ from skyledger.functions.json import as_element_array, localized_name, next_link
 from skyledger.functions.text import is_present
 from skyledger.operators.keys import first_per_key, latest_per_key
 from skyledger.sources.store import append_new_keys, append_table
-from skyledger.sources.tables import materialize, materialize_counted, new_scratch_dir, read_table
+from skyledger.sources.tables import materialize, new_scratch_dir, read_table
 from skyledger.functions.urls import set_offset, url_offset
 
 PAGE_SIZE = 100
@@ -207,8 +207,8 @@ def page_crawl_closure(spark: SparkSession, tables_dir: str, max_waves: int = 10
             .join(reached.select("endpoint", "url"), ["endpoint", "url"], "left_anti")
             .select("endpoint", "url", F.lit(len(waves)).alias("wave"))
         )
-        step, found = materialize_counted(step, "crawl-wave")
-        if found == 0:
+        step = materialize(step, "crawl-wave")
+        if step.isEmpty():
             break
         waves.append(step)
     reached = waves[0]
