@@ -13,6 +13,7 @@ no similar pair is lost, whatever the sample holds.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,22 +30,54 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 #: Sizes of a band go up to BAND times its smallest.
 BAND = 4
-#: About so many documents show which n-grams are common, and so many n-grams are kept.
-SAMPLE_DOCUMENTS = 4000
-COMMON_NGRAMS = 100_000
+#: One document in so many shows which n-grams are common; at most so many n-grams are kept, 16 bytes each.
+SAMPLE_EVERY = 8
+COMMON_NGRAMS = 2_000_000
 #: Members of one group that one task compares in a row.
 GROUP_ROWS = 2000
+#: Codes of n-grams leave so many top bits free.
+LEVEL_BITS = 5
 
 
-def distinct_ngrams(texts: pa.Array, size: int) -> Words:
-    """The set of n-gram codes of each text, in ascending order."""
+def distinct_ngrams(texts: pa.Array, size: int, levels: Levels | None = None) -> Words:
+    """The set of n-gram codes of each text, in ascending order.
+
+    With ``levels``, common n-grams get larger codes than all others, the more
+    common the larger.
+    """
     runs = shingles(words_of(texts, NOT_SPACE), size)
-    document = np.repeat(np.arange(len(texts)), np.diff(runs.first))
-    order = np.lexsort((runs.codes, document))
-    codes, document = runs.codes[order], document[order]
+    codes = runs.codes >> np.uint64(LEVEL_BITS)
+    if levels:
+        codes = levels.lift(codes)
+    ends = runs.first.tolist()
+    for a, b in zip(ends, ends[1:]):
+        codes[a:b].sort()
     new = np.ones(len(codes), dtype=bool)
-    new[1:] = (codes[1:] != codes[:-1]) | (document[1:] != document[:-1])
-    return Words(codes[new], np.searchsorted(document[new], np.arange(len(texts) + 1)))
+    new[1:] = codes[1:] != codes[:-1]
+    new[runs.first[:-1][np.diff(runs.first) > 0]] = True
+    return Words(codes[new], np.concatenate(([0], np.cumsum(new)))[runs.first])
+
+
+class Levels:
+    """How common n-grams are, in steps of powers of two, as the top bits of their codes."""
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray):
+        order = np.argsort(codes)
+        self.codes, self.level = codes[order], np.log2(counts[order]).astype(np.uint64) << np.uint64(64 - LEVEL_BITS)
+        self.maybe = np.zeros(1 << 24, dtype=bool)
+        self.maybe[self._slot(codes)] = True
+
+    @staticmethod
+    def _slot(codes: np.ndarray) -> np.ndarray:
+        return codes & np.uint64((1 << 24) - 1)
+
+    def lift(self, codes: np.ndarray) -> np.ndarray:
+        at = np.flatnonzero(self.maybe[self._slot(codes)])
+        if len(at):
+            entry = np.minimum(np.searchsorted(self.codes, codes[at]), len(self.codes) - 1)
+            same = self.codes[entry] == codes[at]
+            codes[at[same]] |= self.level[entry[same]]
+        return codes
 
 
 def band_of(size: int) -> int:
@@ -54,6 +87,7 @@ def band_of(size: int) -> int:
     return band
 
 
+@functools.cache
 def listed(size: int, similarity: int = SIMILARITY) -> list[tuple[int, int]]:
     """Which bands a set of this size lists signatures in, and how many.
 
@@ -70,56 +104,50 @@ def listed(size: int, similarity: int = SIMILARITY) -> list[tuple[int, int]]:
     return out
 
 
-def _signatures(batches: Iterator[pa.RecordBatch], common: np.ndarray, rank: np.ndarray, similarity: int, size: int):
+def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The sum of each set's values, modulo two to the 64."""
+    total = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values, out=total[1:])
+    return np.diff(total[first]).view(np.int64)
+
+
+def _signatures(batches: Iterator[pa.RecordBatch], levels: Levels, similarity: int, size: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        sets = distinct_ngrams(batch.column("text"), size)
-        order = np.zeros(len(sets.codes), dtype=np.int64)
-        if len(common):
-            at = np.minimum(np.searchsorted(common, sets.codes), len(common) - 1)
-            order = np.where(common[at] == sets.codes, rank[at], 0)
-        document = np.repeat(np.arange(batch.num_rows), np.diff(sets.first))
-        ranked = np.lexsort((sets.codes, order, document))
-        by_rank, ordered = sets.codes[ranked], order[ranked]
-        n, kept, ends = np.diff(sets.first), [np.zeros(0, np.uint64)], [0]
-        for first, count in zip(sets.first.tolist(), n.tolist()):
+        sets = distinct_ngrams(batch.column("text"), size, levels)
+        common = sets.codes >> np.uint64(64 - LEVEL_BITS) > 0
+        kept, ends = [np.zeros(0, np.uint64)], [0]
+        for first, count in zip(sets.first.tolist(), np.diff(sets.first).tolist()):
             total = ends[-1]
             for band, most in listed(count, similarity):
-                signature = mix(by_rank[first : first + most] + np.uint64(band)) >> np.uint64(1) << np.uint64(1)
-                kept.append(signature + (ordered[first : first + most] > 0))
+                signature = mix(sets.codes[first : first + most] + np.uint64(band)) >> np.uint64(1) << np.uint64(1)
+                kept.append(signature + common[first : first + most])
                 total += most
             ends.append(total)
-        other = mix(sets.codes ^ np.uint64(0x5DEECE66D))
-        rare = np.bincount(document[order == 0], minlength=batch.num_rows)
-        digest = [np.array([c[a:b].sum(dtype=np.uint64) for a, b in zip(sets.first, sets.first[1:])], np.uint64) for c in (sets.codes, other)]
+        parts = (~common, mix(sets.codes), mix(sets.codes ^ np.uint64(1 << 63)))
+        rare, one, other = [_sums(x.astype(np.uint64), sets.first) for x in parts]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
-                pa.array(n.astype(np.int64)),
-                pa.array(rare.astype(np.int32)),
-                pa.array(digest[0].view(np.int64)),
-                pa.array(digest[1].view(np.int64)),
+                *(pa.array(x) for x in (np.diff(sets.first), rare, one, other)),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(kept).view(np.int64))),
             ],
             names=["doc_id", "n_shingles", "n_rare", "set_a", "set_b", "signatures"],
         )
 
 
-def common_ngrams(documents: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """N-grams that occur in several documents of a bounded sample, with their counts."""
-    step = max(1, documents.count() // SAMPLE_DOCUMENTS)
+def common_ngrams(documents: DataFrame, size: int) -> Levels:
+    """The n-grams that occur in most documents of a sample, if in several, with their counts."""
 
     def ngrams(batches):
         for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([pa.array(distinct_ngrams(batch.column("text"), size).codes.view(np.int64))], names=["code"])
 
-    sample = documents.filter(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).select("text")
+    sample = documents.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_EVERY)) == 0).select("text")
     top = (
         sample.mapInArrow(ngrams, "code long").groupBy("code").count().filter("count > 1")
         .orderBy(F.desc("count"), "code").limit(COMMON_NGRAMS).toPandas()
     )
-    codes = top["code"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(codes)
-    return codes[order], top["count"].to_numpy(np.int64)[order]
+    return Levels(top["code"].to_numpy(np.int64).view(np.uint64), top["count"].to_numpy(np.int64))
 
 
 def _similar(batches: Iterator[pa.RecordBatch], similarity: int, size: int) -> Iterator[pa.RecordBatch]:
@@ -181,11 +209,11 @@ def similarity_classes(documents: DataFrame, similarity: int = SIMILARITY, size:
     connected, so no link between components is missed.
     """
     documents = documents.filter("doc_id is not null")
-    common, rank = common_ngrams(documents, size)
+    levels = common_ngrams(documents, size)
     sets = materialize(
         documents.select("doc_id", "text").mapInArrow(
-            lambda batches: _signatures(batches, common, rank, similarity, size),
-            "doc_id long, n_shingles long, n_rare int, set_a long, set_b long, signatures array<long>",
+            lambda batches: _signatures(batches, levels, similarity, size),
+            "doc_id long, n_shingles long, n_rare long, set_a long, set_b long, signatures array<long>",
         ),
         "signatures",
     )
@@ -195,19 +223,21 @@ def similarity_classes(documents: DataFrame, similarity: int = SIMILARITY, size:
         .filter("doc_id <> same_as").select("doc_id", "same_as"),
         "copies",
     )
-    rows = sets.join(copies, "doc_id", "left_anti").select(F.explode("signatures").alias("signature"), "doc_id", "n_shingles", "n_rare")
-    typical = F.min(F.struct("n_rare", "doc_id", "n_shingles")).over(Window.partitionBy("signature"))
-    shared = materialize(rows.withColumn("centre", typical).filter("doc_id <> centre.doc_id"), "shared")
+    rows = sets.join(copies, "doc_id", "left_anti").select(F.explode("signatures").alias("signature"), "doc_id")
+    centred = rows.withColumn("centre", F.min("doc_id").over(Window.partitionBy("signature"))).filter("doc_id <> centre")
+    shared = materialize(centred, "shared")
+    about = sets.select("doc_id", F.struct("n_shingles", "n_rare").alias("of"))
     pairs = (
-        shared.filter(_possible("signature", ("n_shingles", "n_rare"), ("centre.n_shingles", "centre.n_rare"), similarity))
-        .groupBy("doc_id", F.col("centre.doc_id").alias("centre")).count()
+        shared.groupBy("doc_id", "centre").count()
+        .join(about, "doc_id").join(about.select(F.col("doc_id").alias("centre"), F.col("of").alias("with")), "centre")
+        .filter(_enough_shared("count", "of", "with", similarity))
     )
     nearest = pairs.groupBy("doc_id").agg(F.max_by("centre", F.struct("count", -F.col("centre"))).alias("centre"))
     tried = materialize(nearest, "nearest")
     links = materialize(similar_pairs(documents, tried, similarity, size), "similar")
     groups = materialize(connected_components(links), "groups")
 
-    more = materialize(_unconnected_pairs(shared, groups, tried, similarity), "unconnected")
+    more = materialize(_unconnected_pairs(shared, groups, about, tried, similarity), "unconnected")
     links = links.union(similar_pairs(documents, more, similarity, size))
     found = connected_components(links.union(copies.select("doc_id", "same_as")))
     return sets.join(found, sets["doc_id"] == found["id"], "left").select(
@@ -215,43 +245,61 @@ def similarity_classes(documents: DataFrame, similarity: int = SIMILARITY, size:
     )
 
 
-def _possible(signature: str, one: tuple[str, str], other: tuple[str, str], similarity: int) -> Column:
-    """Whether two sets that share this signature can be similar, by their sizes and numbers of rare n-grams.
+def _enough(shared: Column, a: str, b: str, similarity: int) -> Column:
+    """Whether sets of these sizes are similar if they share so many n-grams."""
+    return shared * (100 + similarity) >= (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) * similarity
+
+
+def _share_common(a: str, b: str, similarity: int, rare: Column | int = 0) -> Column:
+    """Whether two sets can be similar that share only so many of their rare n-grams."""
+    common = [F.col(f"{x}.n_shingles") - F.col(f"{x}.n_rare") for x in (a, b)]
+    return _enough(F.least(*common) + rare, a, b, similarity)
+
+
+def _enough_shared(count: str, a: str, b: str, similarity: int) -> Column:
+    """Whether two sets can be similar that share ``count`` signatures.
 
-    Rare n-grams are listed first.  So sets that list a common one (odd
-    signatures) list all their rare ones too: either they share one of those as
-    well, and meet there, or they can share only their common n-grams.
+    Both list their n-grams in one order.  What they share and the count lacks
+    comes after the end of a list, and a set has only so many n-grams left there.
     """
-    (n, rare), (m, others) = [[F.col(c) for c in x] for x in (one, other)]
-    by_size = F.least(n, m) * 100 >= F.greatest(n, m) * similarity
-    by_common = F.least(n - rare, m - others) * (100 + similarity) >= (n + m) * similarity
-    return by_size & ((F.col(signature) % 2 == 0) | by_common)
+    sizes = [F.col(f"{x}.n_shingles") for x in (a, b)]
+    small, large = F.least(*sizes), F.greatest(*sizes)
+    band = lambda n: F.length(F.conv(n, 10, BAND))
+    left = [F.ceil(small * similarity / 100), F.ceil(large * similarity / 100), F.ceil(small * 2 * similarity / (100 + similarity))]
+    after = F.when(band(small) == band(large), F.greatest(left[0], left[1])).otherwise(F.greatest(left[1], left[2]))
+    return (small * 100 >= large * similarity) & _enough(F.col(count) + after, a, b, similarity)
 
 
-def _unconnected_pairs(shared: DataFrame, groups: DataFrame, tried: DataFrame, similarity: int) -> DataFrame:
-    """Pairs that share a signature, lie in different groups, can be similar and were not compared."""
-    members = shared.select("signature", "doc_id", "n_shingles", "n_rare").union(
-        shared.select("signature", "centre.doc_id", "centre.n_shingles", "centre.n_rare").distinct()
-    )
-    members = members.join(groups, members["doc_id"] == groups["id"], "left").drop("id")
-    members = members.withColumn("group", F.coalesce("component_id", "doc_id")).drop("component_id")
-    mixed = members.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    members = materialize(members.join(mixed.select("signature"), "signature"), "members")
+def _unconnected_pairs(shared: DataFrame, groups: DataFrame, about: DataFrame, tried: DataFrame, similarity: int) -> DataFrame:
+    """Pairs that share a signature, lie in different groups, can be similar and were not compared.
+
+    Rare n-grams are listed first, so sets that list a common one (odd
+    signatures) list all their rare ones too.  If such sets are too different in
+    what is common, they are met only in the rare n-grams that they share.
+    """
+    members = shared.select("signature", "doc_id").union(shared.select("signature", "centre").distinct())
+    about = about.join(groups, about["doc_id"] == groups["id"], "left")
+    members = members.join(about.select("doc_id", "of", F.coalesce("component_id", "doc_id").alias("group")), "doc_id")
+    same = Window.partitionBy("signature")
+    n, least = F.col("of.n_shingles"), F.greatest(F.min("of.n_shingles").over(same), F.col("of.n_shingles") * similarity / 100)
+    useful = (F.col("signature") % 2 == 0) | ((n - F.col("of.n_rare")) * (100 + similarity) >= (n + least) * similarity)
+    members = members.withColumn("useful", useful).filter("useful").drop("useful")
+    members = members.withColumns({"low": F.min("group").over(same), "high": F.max("group").over(same)})
+    members = materialize(members.filter("low < high").drop("low", "high"), "members")
     sides = members.select("signature", "group").distinct()
     between = sides.alias("a").join(
         sides.alias("b"), (F.col("a.signature") == F.col("b.signature")) & (F.col("a.group") < F.col("b.group"))
     ).select("a.signature", F.col("a.group").alias("one"), F.col("b.group").alias("other"))
+    left, right = [members.select("signature", F.col("group").alias(g), F.struct("doc_id", "of.*").alias(x)) for g, x in (("one", "a"), ("other", "b"))]
+    size_fits = F.least("a.n_shingles", "b.n_shingles") * 100 >= F.greatest("a.n_shingles", "b.n_shingles") * similarity
+    meet = (F.col("left.signature") % 2 == 0) | _share_common("a", "b", similarity)
     pairs = (
-        between.alias("g")
-        .join(members.alias("a"), (F.col("g.signature") == F.col("a.signature")) & (F.col("one") == F.col("a.group")))
-        .join(
-            members.alias("b"),
-            (F.col("g.signature") == F.col("b.signature"))
-            & (F.col("other") == F.col("b.group"))
-            & _possible("g.signature", ("a.n_shingles", "a.n_rare"), ("b.n_shingles", "b.n_rare"), similarity),
-        )
+        between.join(left, ["signature", "one"]).alias("left")
+        .join(right.alias("right"), (F.col("left.signature") == F.col("right.signature")) & (F.col("left.other") == F.col("right.other")) & size_fits & meet)
+        .groupBy("a", "b")
+        .count()
+        .filter(_enough_shared("count", "a", "b", similarity) | _share_common("a", "b", similarity, F.col("count")))
         .select(F.least("a.doc_id", "b.doc_id").alias("centre"), F.greatest("a.doc_id", "b.doc_id").alias("doc_id"))
-        .distinct()
     )
     compared = tried.select(F.least("centre", "doc_id").alias("centre"), F.greatest("centre", "doc_id").alias("doc_id"))
     return pairs.join(compared, ["centre", "doc_id"], "left_anti")

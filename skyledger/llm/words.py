@@ -118,10 +118,11 @@ def shingles(words: Words, size: int) -> Words:
     out = np.zeros(first[-1], dtype=np.uint64)
     for k in range(size):
         here = k < length
-        step = np.zeros(first[-1], dtype=np.uint64)
-        step[here] = words.codes[start[here] + k] + np.uint64(1)
-        out = mix(out * np.uint64(_BASE) + step)
-    return Words(out, first)
+        if here.all():
+            out = out * np.uint64(_BASE) + words.codes[start + k]
+        else:
+            out[here] = out[here] * np.uint64(_BASE) + words.codes[start[here] + k]
+    return Words(mix(out + length.astype(np.uint64)), first)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", target: int = 4 << 20) -> Iterator[pa.RecordBatch]:

@@ -59,10 +59,10 @@ def made_rows():
     return list(enumerate(texts, start=-5))
 
 
-@pytest.mark.parametrize("sample", [0, 40, 4000])
+@pytest.mark.parametrize("sample", [1, 1000])
 def test_classes_equal_all_pairs_whatever_the_sample(spark, monkeypatch, sample):
     rows = made_rows()
-    monkeypatch.setattr(set_join, "SAMPLE_DOCUMENTS", max(sample, 1))
+    monkeypatch.setattr(set_join, "SAMPLE_EVERY", sample)
     monkeypatch.setattr(set_join, "GROUP_ROWS", 5)
     documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("signature", set_join.F.lit("other column"))
     assert found(similarity_classes(documents)) == all_pairs(rows)
