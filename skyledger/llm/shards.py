@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Iterator
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.sources.tables import materialize
+
 #: Intervals that one look at the keys splits a crowded interval into.
 BINS = 1024
 
@@ -24,17 +30,20 @@ def shard_starts(rows: DataFrame, key: str, weight: str, target: int) -> list[in
         return []
     todo, parts = [(low, high)], []
     while todo:
-        cuts = []
+        crowded = []
         for a, b in todo:
             width = -(-(b - a + 1) // BINS)
             part = rows.filter(F.col(key).between(a, b)).groupBy(F.expr(f"({key} - {a}L) div {width}L").alias("bin"))
-            for bin_, total in part.agg(F.sum(weight)).collect():
-                start = a + bin_ * width
+            for number, total in part.agg(F.sum(weight)).collect():
+                start = a + number * width
                 end = min(start + width - 1, b)
-                (cuts if total > target and end > start else parts).append((start, end, total) if not (total > target and end > start) else (start, end))
-        todo = cuts
+                if total > target and end > start:
+                    crowded.append((start, end))
+                else:
+                    parts.append((start, total))
+        todo = crowded
     starts, held = [], 0
-    for start, _, total in sorted(parts):
+    for start, total in sorted(parts):
         if held and held + total > target:
             starts.append(start)
             held = 0
@@ -49,12 +58,67 @@ def shard_of(key: str, starts: list[int]) -> Column:
     numbers = np.array(starts, dtype=np.int64)
 
     @F.pandas_udf("int")
-    def number(keys):
-        return keys.fillna(np.iinfo(np.int64).min).astype("int64").map(lambda k: int(np.searchsorted(numbers, k, side="right")))
+    def number(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(numbers, keys.to_numpy(), side="right"))
+
+    return number(F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))))
+
 
-    return number(F.col(key).cast("long"))
+def in_shards(rows: DataFrame, key: str, weight: Column, target: int, *then: Column | str) -> DataFrame:
+    """Add the column ``shard`` and bring each shard's rows to one task, in the order of ``key`` and ``then``."""
+    starts = shard_starts(rows.select(F.col(key).cast("long").alias("key"), weight.alias("weight")), "key", "weight", target)
+    dealt = rows.withColumn("shard", shard_of(key, starts)).repartition(len(starts) + 1, "shard")
+    return dealt.sortWithinPartitions("shard", key, *then)
 
 
 def file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system that holds a folder, named by a path or an address, and the folder's path in it."""
     return pyarrow.fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+
+
+class ShardFile:
+    """A file under a temporary name that no other attempt of the task uses."""
+
+    def __init__(self, folder: str, name: str):
+        files, path = file_system(folder)
+        self.name, self.temporary = name, f"_temporary/{name}.{uuid.uuid4().hex}"
+        self.out = files.open_output_stream(f"{path}/{self.temporary}", compression=None)
+        self.records, self.amount = 0, 0
+
+    def close(self) -> dict:
+        size = self.out.tell()
+        self.out.close()
+        return {"name": self.name, "temporary": self.temporary, "bytes": size, "records": self.records, "amount": self.amount}
+
+
+MANIFEST = "name string, temporary string, bytes long, records long, amount long"
+
+
+def write_files(rows: DataFrame, folder: str, write: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]]) -> DataFrame:
+    """Run ``write`` on sharded rows and publish the files it closes; returns the manifest.
+
+    Every attempt of a task writes files of its own.  Spark keeps the output of
+    one attempt for each task, and only files named there get their final names;
+    so a task that is lost, repeated or run twice leaves no trace in the result.
+    The manifest is written last: a folder that has one is complete.
+    """
+    files, path = file_system(folder)
+    files.create_dir(f"{path}/_temporary")
+
+    def run(batches):
+        for closed in write(batches):
+            yield pa.RecordBatch.from_pylist([closed], schema=pa.schema([(f, pa.string() if f in ("name", "temporary") else pa.int64()) for f in closed]))
+
+    written = materialize(rows.mapInArrow(run, MANIFEST), "written-files")
+
+    def rename(batches):
+        target, base = file_system(folder)
+        for batch in batches:
+            for row in batch.to_pylist():
+                if target.get_file_info(f"{base}/{row['temporary']}").type != pyarrow.fs.FileType.NotFound:
+                    target.move(f"{base}/{row['temporary']}", f"{base}/{row['name']}")
+            yield batch
+
+    written.mapInArrow(rename, MANIFEST).drop("temporary").write.parquet(f"{folder}/manifest")
+    files.delete_dir(f"{path}/_temporary")
+    return rows.sparkSession.read.parquet(f"{folder}/manifest")
