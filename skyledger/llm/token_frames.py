@@ -9,8 +9,10 @@ decompresses such a file; a reader of a few documents decompresses their frames.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -36,38 +38,105 @@ SKIPPABLE_DOCUMENTS, SKIPPABLE_SEEK_TABLE, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x
 NO_ID = -(1 << 63)
 
 
+#: A full stop or comma that ends a word; the tokenizer always splits there.
+WORD_END = re.compile(r"[.,](?<=[^\W_][.,])(?=[ \n])")
+
+
+def pieces(text: str) -> list[str]:
+    """Parts of a text that are encoded on their own, so that few different ones are left.
+
+    White space, and a full stop or comma after a letter or digit, end a part.
+    The tokenizer ignores case, so A-Z become a-z, but not where the text may
+    hold one of its control strings, in which case counts.
+    """
+    if "<|" not in text:
+        text = text.encode().lower().decode()
+    return WORD_END.sub(r" \g<0>", text).replace("\n", " ").split(" ")
+
+
+class Numbered(dict):
+    """Numbers strings in the order in which they are first asked for."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, key: str) -> int:
+        self.new.append(key)
+        self[key] = number = len(self)
+        return number
+
+
 class Encoder:
-    """Encode texts with a tokenizer that never joins text across white space, each distinct word once.
+    """Encode texts with a tokenizer that never joins text across white space, each distinct part once.
 
-    The word memory is emptied when it holds ``most`` ids.
+    The memory of parts is emptied when it holds ``most`` ids.
     """
 
-    def __init__(self, tokenizer_file: str, most: int = 2_000_000):
+    def __init__(self, tokenizer_file: str, most: int = 4_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_file(tokenizer_file), most
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = Numbered()
         self.ids, self.first = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all parts in a row and how many each has.
+
+        Words of letters alone are encoded as one text, which takes less time,
+        and told apart by the ids that end a word.
+        """
+        if all(map(str.isalpha, parts)):
+            ids = np.array(self.tokenizer.encode(" ".join(parts), add_special_tokens=False).ids, dtype=np.uint32)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(parts):
+                return ids, np.diff(ends, prepend=0)
+        coded = [x.ids for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        return np.fromiter(itertools.chain.from_iterable(coded), np.uint32), np.array([len(x) for x in coded])
+
+    def learn(self) -> None:
+        new, self.known.new = self.known.new, []
+        order = sorted(range(len(new)), key=lambda i: new[i].isalpha())
+        ids, counts = [np.zeros(0, np.uint32)], np.zeros(len(new), np.int64)
+        for i in range(0, len(new), 200):
+            some = order[i : i + 200]
+            coded, n = self.encode_parts([new[k] for k in some])
+            ids.append(coded)
+            counts[some] = n
+        ends = np.concatenate(([0], np.cumsum(counts[order])))
+        begin = np.zeros(len(new), np.int64)
+        begin[order] = ends[:-1]
+        self.ids = np.concatenate([self.ids, _gather(np.concatenate(ids), begin, counts)])
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(counts)])
+
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.ids) > self.most:
             self.forget()
-        if new := list(set().union(*words) - self.known.keys()):
-            coded = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(coded), np.uint32)])
-            self.first = np.concatenate([self.first, self.first[-1] + np.cumsum([len(x) for x in coded])])
+        words = [pieces(text) for text in texts]
         entry = np.fromiter(map(self.known.__getitem__, itertools.chain.from_iterable(words)), np.int64)
+        self.learn()
         begin, count = self.first[entry], self.first[entry + 1] - self.first[entry]
         total = np.concatenate(([0], np.cumsum(count)))
-        ids = self.ids[np.repeat(begin - total[:-1], count) + np.arange(total[-1])]
         ends = np.cumsum([0, *map(len, words)])
-        return ids, np.diff(total[ends])
+        return _gather(self.ids, begin, count), np.diff(total[ends])
+
+
+def _gather(ids: np.ndarray, begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The runs of ids that start at ``begin``, one after the other."""
+    total = np.concatenate(([0], np.cumsum(count)))
+    return ids[np.repeat(begin - total[:-1], count) + np.arange(total[-1])]
+
+
+@functools.lru_cache(maxsize=1)
+def encoder(tokenizer_file: str) -> Encoder:
+    """One encoder for each worker process, as the next task meets the same words."""
+    return Encoder(tokenizer_file)
 
 
 class FrameWriter:
@@ -151,7 +220,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     dealt = in_shards(rows, "doc_id", F.octet_length("text") + 8, SHARD_BYTES, "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        encode, out, shard = Encoder(tokenizer_file), None, None
+        encode, out, shard = encoder(tokenizer_file), None, None
         for batch in slices(batches):
             ids, counts = encode(batch.column("text").to_pylist())
             at = 0
