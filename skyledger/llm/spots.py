@@ -24,19 +24,32 @@ CHAIN = 2
 LEAST_LIKENESS = 0.1
 
 
+def _any_anchor() -> str:
+    """A pattern for one anchor after a space, which looks at words of an anchor's length only, by first letter."""
+    rest: dict[str, list[str]] = {}
+    for word in sorted(set(ANCHORS)):
+        rest.setdefault(word[0], []).append(word[1:])
+    letters = "|".join(f"{letter}(?:{'|'.join(ends)})" for letter, ends in rest.items())
+    return f" (?=[{''.join(rest)}][^ ]{{0,{max(map(len, ANCHORS)) - 1}}}+ )(?:{letters})(?= )"
+
+
 def fingerprint(text: Column) -> Column:
     """The sorted set of signature codes of a whole text.
 
-    A text without an anchor that content words follow has one signature, all of
-    its words; so have null and empty texts, which are equal.  Case, punctuation
-    and spacing don't count.
+    Case, ASCII punctuation and spacing don't count.  A text without an anchor that
+    content words follow has one signature, the whole text; so have null and
+    empty texts, which are equal.
     """
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    marked = F.regexp_replace(words, f"(?<= )(?:{'|'.join(sorted(set(ANCHORS)))})(?= )", "~")
-    chain = r"[~ ]+".join(["[^~ ]+"] * CHAIN)
-    chains = F.regexp_extract_all(marked, F.lit(f"~(?=[~ ]+({chain}) )"), F.lit(1))
-    codes = F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.hash(F.regexp_replace(c, "[~ ]+", " ")))))
-    return F.when(F.size(codes) > 0, codes).otherwise(F.array(F.hash(F.trim(words))))
+    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-/:-@\[-`{-\x7F]+", " "), F.lit(" "))
+    marked = F.regexp_replace(words, _any_anchor(), " ~")
+    # The same chain follows each of several anchors in a row, so one of them is enough.
+    marked = F.regexp_replace(marked, "~[~ ]*~", "~")
+    chain = " (?:~ )?".join(["[^~ ]++"] * CHAIN)
+    chains = F.regexp_extract_all(marked, F.lit(f"~ (?=({chain}))"), F.lit(1))
+    codes = F.sort_array(F.array_distinct(F.transform(chains, lambda c: F.hash(F.replace(c, F.lit("~ "), F.lit(""))))))
+    whole = F.array(F.hash(F.lower(F.coalesce(text, F.lit("")))))
+    # Each alternative is worked out once; the first that isn't empty counts.
+    return F.filter(F.array(codes, whole), lambda c: F.size(c) > 0)[0]
 
 
 def as_text(codes: Column) -> Column:
