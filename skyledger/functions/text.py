@@ -29,11 +29,13 @@ def measure_value(c: Column | str) -> Column:
     The text is trimmed and read as a decimal number, then rounded half away
     from zero (2.5 -> 3, 0.49 -> 0, 12.00 -> 12).  Empty text, ``NA`` or any
     other non-number gives null, as does a value outside the integer range.
-    Decimal rounding is exact, unlike a detour through ``double``.
+    Only the first fraction digit decides, so all others are cut off first and
+    nothing is rounded twice.
     """
     text = F.trim(_col(c))
-    number = F.when(text.rlike(DECIMAL_TEXT_PATTERN), text.try_cast("decimal(38,10)"))
-    return F.round(number, 0).try_cast("int")
+    number = F.when(text.rlike(DECIMAL_TEXT_PATTERN), F.regexp_extract(text, r"^[+-]?[0-9]*([.][0-9])?", 0))
+    digits = F.regexp_replace(number, r"^([+-]?)$", "${1}0")
+    return F.round(digits.try_cast("decimal(38,1)"), 0).try_cast("int")
 
 
 def strip_text(c: Column | str) -> Column:

@@ -11,9 +11,11 @@ _OFFSET_PARAM = r"([?&])offset=[^&#]*"
 def url_offset(url: Column) -> Column:
     """Integer value of the first ``offset`` query parameter; null when absent or not an integer.
 
-    ``'...?limit=100&offset=6800'`` gives 6800.
+    ``'...?limit=100&offset=6800'`` gives 6800.  Characters that a strict URL
+    may not hold, such as spaces, don't matter.
     """
-    return F.try_parse_url(url, F.lit("QUERY"), F.lit("offset")).try_cast("bigint")
+    query = F.regexp_extract(url, r"^[^?#]*[?]([^#]*)", 1)
+    return F.regexp_extract(query, r"(?:^|&)offset=([^&]*)", 1).try_cast("bigint")
 
 
 def set_offset(url: Column, offset: Column) -> Column:

@@ -13,7 +13,6 @@ the dimension side small; the time-zone list is a fixed literal set.
 
 from __future__ import annotations
 
-from zoneinfo import available_timezones
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +37,14 @@ from skyledger.plans.weather import (
 
 EARTH_RADIUS_KM = 6371.0
 BUCKET_MICROS = VALIDITY_MINUTES * MICROS_PER_MINUTE
+# Tasks that write one month; the flights of a route stay together.
+MONTH_TASKS = 8
 FLIGHT_KEY = ("airline", "flight_number", "departure_date")
 
 
-def known_zones() -> list[str]:
-    """IANA time-zone names known to the Python runtime (a fixed list of a few hundred)."""
-    return sorted(available_timezones())
+def known_zones(spark: SparkSession) -> list[str]:
+    """Time-zone names that Spark's own runtime knows (a fixed list of a few hundred)."""
+    return sorted(spark._jvm.java.time.ZoneId.getAvailableZoneIds())
 
 
 def departure_instants(flights: DataFrame, airports: DataFrame, zones: list[str]) -> DataFrame:
@@ -108,7 +109,7 @@ def flights_with_departure_weather(spark: SparkSession, tables_dir: str) -> Data
     """Current flights with departure instant, matched weather and delays."""
     ref = ReferenceData(spark, tables_dir)
     flights = with_delays(current_messages(flight_records(spark, tables_dir)))
-    flights = departure_instants(flights, ref.airports(), known_zones())
+    flights = departure_instants(flights, ref.airports(), known_zones(spark))
     docs = weather_documents(weather_responses(spark, tables_dir))
     return match_weather(flights, docs)
 
@@ -216,7 +217,7 @@ def store_flight_details(details: DataFrame, path: str) -> None:
     """
     laid_out = (
         details.withColumn("departure_month", F.trunc("departure_date", "month"))
-        .repartition("departure_month")
+        .repartition("departure_month", F.pmod(F.xxhash64("departure_airport", "arrival_airport"), F.lit(MONTH_TASKS)))
         .sortWithinPartitions("departure_airport", "arrival_airport", "departure_date", "airline", "equipment_aircraft_code")
     )
     laid_out.write.mode("overwrite").partitionBy("departure_month").parquet(path)

@@ -87,21 +87,23 @@ def delay_pipeline() -> Pipeline:
     )
     onehot = OneHotEncoder(inputCols=["airline_ix", "airport_ix"], outputCols=["airline_vec", "airport_vec"], handleInvalid="keep")
     assemble = VectorAssembler(inputCols=[*NUMERIC_FEATURES, "airline_vec", "airport_vec"], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01, elasticNetParam=0.0)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01, elasticNetParam=0.0)
     return Pipeline(stages=[index, onehot, assemble, model])
 
 
 def delay_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on earlier flights, score every flight with a measured arrival.
+    """Train on earlier flights with a measured arrival, score every flight.
 
     Returns ``airline, flight_number, departure_date, split, label,
-    late_probability, predicted_late``; ``split`` is ``train`` or ``test``.
+    late_probability, predicted_late``; ``split`` is ``train`` or ``test``
+    by date.  ``label`` is null for flights that have not arrived.
     """
     # Written once to shared storage: the split point, the fit and the scoring all read it.
-    data = materialize(feature_frame(spark, tables_dir).filter(F.col("label").isNotNull()), "delay-features")
-    cutoff = data.select(F.unix_date("departure_date").alias("d")).approxQuantile("d", [TRAIN_SHARE], 0.001)[0]
+    data = materialize(feature_frame(spark, tables_dir), "delay-features")
+    measured = data.filter(F.col("label").isNotNull())
+    cutoff = measured.select(F.unix_date("departure_date").alias("d")).approxQuantile("d", [TRAIN_SHARE], 0.001)[0]
     data = data.withColumn("split", F.when(F.unix_date("departure_date") <= F.lit(int(cutoff)), "train").otherwise("test"))
-    fitted = delay_pipeline().fit(data.filter(F.col("split") == "train"))
+    fitted = delay_pipeline().fit(data.filter((F.col("split") == "train") & F.col("label").isNotNull()))
     scored = fitted.transform(data)
     return scored.select(
         *FLIGHT_KEY,

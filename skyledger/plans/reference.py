@@ -177,7 +177,7 @@ def page_request_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def page_crawl_closure(spark: SparkSession, tables_dir: str, max_waves: int = 100000) -> DataFrame:
+def page_crawl_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Follow next links from each endpoint's offset-0 page through the landed pages.
 
     A breadth-first search: each wave joins the newly reached URLs with the
@@ -195,7 +195,7 @@ def page_crawl_closure(spark: SparkSession, tables_dir: str, max_waves: int = 10
     landed = pages.select("endpoint", "url").distinct()
     start = landed.filter(url_offset(F.col("url")) == 0).select("endpoint", "url", F.lit(0).alias("wave"))
     waves = [materialize(start, "crawl-wave")]
-    while len(waves) <= max_waves:
+    while True:
         reached = waves[0]
         for w in waves[1:]:
             reached = reached.unionByName(w)

@@ -24,19 +24,17 @@ from skyledger.functions.json import (
 )
 from skyledger.plans.reference import ReferenceData
 from skyledger.sources.store import append_table, append_with_ids
-from skyledger.sources.tables import new_scratch_dir, read_table, spread
+from skyledger.sources.tables import materialize, new_scratch_dir, read_table
 
 # The seven requested days start on this date.
 SCHEDULE_START = "2025-05-28"
 SCHEDULE_DAYS = 7
 ALL_DAYS = "1111111"
 SCHEDULE_COLUMNS = ("flight_number", "airline_code", "departure_airport", "arrival_airport", "operating_days")
-# Broadcast the airport list in the pair grid only below this many airports.
-GRID_BROADCAST_LIMIT = 50_000
 
 
 def schedule_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "schedule_responses"))
+    return read_table(spark, tables_dir, "schedule_responses")
 
 
 def schedule_entries(responses: DataFrame) -> DataFrame:
@@ -196,14 +194,12 @@ def request_grid(airports: DataFrame, start: str = SCHEDULE_START, days: int = S
 
     The output is quadratic in the number of airports by definition
     (``days x N x (N - 1)`` requests).  The pair join is a nested-loop join;
-    the inner side is broadcast only after counting it below
-    ``GRID_BROADCAST_LIMIT`` codes, otherwise Spark runs a partitioned
-    Cartesian product.  Days are added with ``explode`` rather than a join.
+    the codes are written once, so that Spark knows their size and broadcasts
+    the inner side only if it is small.  Days are added with ``explode`` rather than a join.
     """
     codes = airports.select(F.col("iata_code").alias("code")).filter(F.col("code").isNotNull()).distinct()
+    codes = materialize(codes, "airport-codes")
     inner = codes.select(F.col("code").alias("destination"))
-    if codes.count() <= GRID_BROADCAST_LIMIT:
-        inner = F.broadcast(inner)
     pairs = codes.select(F.col("code").alias("origin")).join(inner, F.col("origin") != F.col("destination"))
     return pairs.select("origin", "destination", F.explode(schedule_dates(start, days)).alias("departure_date"))
 

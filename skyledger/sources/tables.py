@@ -68,17 +68,3 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = new_scratch_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer tasks than cores.
-
-    A landed file written as one Parquet row group is read by one task; when
-    the work per row is heavy (parsing JSON bodies), that task would run
-    alone.  Large inputs already split into many tasks and are returned as
-    they are, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -34,6 +34,9 @@ from skyledger.plans.weather import DOCUMENT_COLUMNS, hourly_windows, weather_do
 from skyledger.sources.store import append_table, partitioned, read_stored, touched_partitions
 from skyledger.sources.tables import new_scratch_dir, table_path
 
+# Tasks that write one month of a micro-batch.
+MONTH_TASKS = 8
+
 
 def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over Parquet input landed at ``path`` (a folder, or a single file).
@@ -63,8 +66,10 @@ def ingest_weather(
 ) -> DataFrame:
     """Stream landed weather responses at ``source`` into the weather store at ``store``."""
     docs = weather_documents(stream_source(spark, source, max_files_per_trigger))
-    # Streaming runs without adaptive execution: group each month into one task per micro-batch.
-    by_month = docs.withColumn("month", utc_month("timestamp")).repartition("month")
+    # Streaming runs without adaptive execution: deal each month to a few tasks per micro-batch.
+    by_month = docs.withColumn("month", utc_month("timestamp")).repartition(
+        "month", F.pmod(F.xxhash64("response_id"), F.lit(MONTH_TASKS))
+    )
     writer = by_month.writeStream.format("parquet").option("path", store).partitionBy("month")
     _run(writer, checkpoint)
     return spark.read.parquet(store).select(*DOCUMENT_COLUMNS)

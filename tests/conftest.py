@@ -48,11 +48,10 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
     )
+    # Tests run on one machine, so a local scratch folder stands in for shared storage.
+    builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="skyledger-tests-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Tests run on one machine, so a local scratch folder stands in for shared storage.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="skyledger-tests-"))
     yield session
     session.stop()
 

@@ -60,18 +60,18 @@ def test_great_circle(spark):
     assert abs(got[0] - 6371.0 * 3.141592653589793 / 2) < 1e-6 and got[1] is None
 
 
-def test_classifier_scores_every_measured_flight(spark, sf_dir, con):
+def test_classifier_scores_every_flight(spark, sf_dir, con):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     out = model.delay_classifier(spark, sf_dir).cache()
-    measured = con.execute(
+    flights = con.execute(
         "SELECT count(*) FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY marketing_carrier_airline_id, "
         "marketing_carrier_flight_number, departure_schedule_date ORDER BY received_at DESC, message_id DESC) rn "
-        "FROM flight_records) WHERE rn = 1 AND real_arrival_schedule_date IS NOT NULL AND real_arrival_schedule_time IS NOT NULL)"
+        "FROM flight_records) WHERE rn = 1)"
     ).fetchone()[0]
-    assert out.count() == measured
+    assert out.count() == flights
     assert out.filter((F.col("late_probability") < 0) | (F.col("late_probability") > 1)).count() == 0
-    test = out.filter(F.col("split") == "test").withColumn("label", F.col("label").cast("double"))
+    test = out.filter((F.col("split") == "test") & F.col("label").isNotNull()).withColumn("label", F.col("label").cast("double"))
     assert test.count() > 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="late_probability", labelCol="label").evaluate(test)
     # Held-out flights: the model must rank late flights above on-time ones better than chance.
