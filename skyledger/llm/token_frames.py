@@ -119,11 +119,11 @@ class Encoder:
         if len(self.ids) > self.most:
             self.forget()
         words = [pieces(text) for text in texts]
-        entry = np.fromiter(map(self.known.__getitem__, itertools.chain.from_iterable(words)), np.int64)
+        ends = np.cumsum([0, *map(len, words)])
+        entry = np.fromiter(map(self.known.__getitem__, itertools.chain.from_iterable(words)), np.int64, count=ends[-1])
         self.learn()
         begin, count = self.first[entry], self.first[entry + 1] - self.first[entry]
         total = np.concatenate(([0], np.cumsum(count)))
-        ends = np.cumsum([0, *map(len, words)])
         return _gather(self.ids, begin, count), np.diff(total[ends])
 
 
@@ -223,13 +223,13 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
         encode, out, shard = encoder(tokenizer_file), None, None
         for batch in slices(batches):
             ids, counts = encode(batch.column("text").to_pylist())
-            at = 0
+            ids, counts, at = np.insert(ids, np.cumsum(counts), end_id), counts + 1, 0
             for number, doc_id, n in zip(batch.column("shard").to_pylist(), batch.column("doc_id").to_pylist(), counts.tolist()):
                 if number != shard:
                     if out:
                         yield out.close()
                     out, shard = FrameWriter(ShardFile(folder, f"tokens-{number:06d}.zst"), frame_ids), number
-                out.add(doc_id, np.append(ids[at : at + n], np.uint32(end_id)))
+                out.add(doc_id, ids[at : at + n])
                 at += n
         if out:
             yield out.close()
