@@ -35,6 +35,8 @@ SAMPLE_EVERY = 8
 COMMON_NGRAMS = 2_000_000
 #: Members of one group that one task compares in a row.
 GROUP_ROWS = 2000
+#: Numbers of 64 bits that tell of each n-gram set which parts of the domain hold an odd count.
+PARITIES = 4
 #: Codes of n-grams leave so many top bits free.
 LEVEL_BITS = 5
 
@@ -111,6 +113,21 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.diff(total[first]).view(np.int64)
 
 
+def _parities(codes: np.ndarray, first: np.ndarray) -> pa.Array:
+    """For each set, the parts of the domain of which it holds an odd number of codes, as bits.
+
+    Each code that only one of two sets holds changes one bit, so sets differ in at
+    least as many codes as bits.
+    """
+    bit = np.uint64(1) << (codes >> np.uint64(8) & np.uint64(63))
+    out = np.empty((len(first) - 1, PARITIES), dtype=np.uint64)
+    total = np.zeros(len(codes) + 1, dtype=np.uint64)
+    for k in range(PARITIES):
+        np.bitwise_xor.accumulate(np.where(codes % np.uint64(PARITIES) == k, bit, np.uint64(0)), out=total[1:])
+        out[:, k] = total[first[1:]] ^ total[first[:-1]]
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, out.size + 1, PARITIES), pa.int32()), pa.array(out.ravel().view(np.int64)))
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], levels: Levels, similarity: int, size: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = distinct_ngrams(batch.column("text"), size, levels)
@@ -123,15 +140,17 @@ def _signatures(batches: Iterator[pa.RecordBatch], levels: Levels, similarity: i
                 kept.append(signature + common[first : first + most])
                 total += most
             ends.append(total)
-        parts = (~common, mix(sets.codes), mix(sets.codes ^ np.uint64(1 << 63)))
+        spread = mix(sets.codes)
+        parts = (~common, spread, mix(sets.codes ^ np.uint64(1 << 63)))
         rare, one, other = [_sums(x.astype(np.uint64), sets.first) for x in parts]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
                 *(pa.array(x) for x in (np.diff(sets.first), rare, one, other)),
+                _parities(spread, sets.first),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(kept).view(np.int64))),
             ],
-            names=["doc_id", "n_shingles", "n_rare", "set_a", "set_b", "signatures"],
+            names=["doc_id", "n_shingles", "n_rare", "set_a", "set_b", "parities", "signatures"],
         )
 
 
@@ -213,7 +232,7 @@ def similarity_classes(documents: DataFrame, similarity: int = SIMILARITY, size:
     sets = materialize(
         documents.select("doc_id", "text").mapInArrow(
             lambda batches: _signatures(batches, levels, similarity, size),
-            "doc_id long, n_shingles long, n_rare long, set_a long, set_b long, signatures array<long>",
+            "doc_id long, n_shingles long, n_rare long, set_a long, set_b long, parities array<long>, signatures array<long>",
         ),
         "signatures",
     )
@@ -226,11 +245,11 @@ def similarity_classes(documents: DataFrame, similarity: int = SIMILARITY, size:
     rows = sets.join(copies, "doc_id", "left_anti").select(F.explode("signatures").alias("signature"), "doc_id")
     centred = rows.withColumn("centre", F.min("doc_id").over(Window.partitionBy("signature"))).filter("doc_id <> centre")
     shared = materialize(centred, "shared")
-    about = sets.select("doc_id", F.struct("n_shingles", "n_rare").alias("of"))
+    about = sets.select("doc_id", F.struct("n_shingles", "n_rare", "parities").alias("of"))
     pairs = (
         shared.groupBy("doc_id", "centre").count()
         .join(about, "doc_id").join(about.select(F.col("doc_id").alias("centre"), F.col("of").alias("with")), "centre")
-        .filter(_enough_shared("count", "of", "with", similarity))
+        .filter(_enough_shared("count", "of", "with", similarity) & _few_differ("of", "with", similarity))
     )
     nearest = pairs.groupBy("doc_id").agg(F.max_by("centre", F.struct("count", -F.col("centre"))).alias("centre"))
     tried = materialize(nearest, "nearest")
@@ -250,6 +269,12 @@ def _enough(shared: Column, a: str, b: str, similarity: int) -> Column:
     return shared * (100 + similarity) >= (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) * similarity
 
 
+def _few_differ(a: str, b: str, similarity: int) -> Column:
+    """Whether two sets can be similar by their parities."""
+    bits = sum(F.bit_count(F.col(f"{a}.parities")[k].bitwiseXOR(F.col(f"{b}.parities")[k])) for k in range(PARITIES))
+    return bits * (100 + similarity) <= (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) * (100 - similarity)
+
+
 def _share_common(a: str, b: str, similarity: int, rare: Column | int = 0) -> Column:
     """Whether two sets can be similar that share only so many of their rare n-grams."""
     common = [F.col(f"{x}.n_shingles") - F.col(f"{x}.n_rare") for x in (a, b)]
@@ -286,16 +311,20 @@ def _unconnected_pairs(shared: DataFrame, groups: DataFrame, about: DataFrame, t
     members = members.withColumn("useful", useful).filter("useful").drop("useful")
     members = members.withColumns({"low": F.min("group").over(same), "high": F.max("group").over(same)})
     members = materialize(members.filter("low < high").drop("low", "high"), "members")
-    sides = members.select("signature", "group").distinct()
+    # Of two groups the smaller comes first, so the larger is met by few rows and only what can be similar is put out.
+    sides = members.groupBy("signature", "group").agg(F.count("*").alias("n")).select("signature", F.struct("n", "group").alias("side"))
     between = sides.alias("a").join(
-        sides.alias("b"), (F.col("a.signature") == F.col("b.signature")) & (F.col("a.group") < F.col("b.group"))
-    ).select("a.signature", F.col("a.group").alias("one"), F.col("b.group").alias("other"))
+        sides.alias("b"), (F.col("a.signature") == F.col("b.signature")) & (F.col("a.side") < F.col("b.side"))
+    ).select("a.signature", F.col("a.side.group").alias("one"), F.col("b.side.group").alias("other"))
     left, right = [members.select("signature", F.col("group").alias(g), F.struct("doc_id", "of.*").alias(x)) for g, x in (("one", "a"), ("other", "b"))]
     size_fits = F.least("a.n_shingles", "b.n_shingles") * 100 >= F.greatest("a.n_shingles", "b.n_shingles") * similarity
     meet = (F.col("left.signature") % 2 == 0) | _share_common("a", "b", similarity)
+    fits = size_fits & meet & _few_differ("a", "b", similarity)
     pairs = (
         between.join(left, ["signature", "one"]).alias("left")
-        .join(right.alias("right"), (F.col("left.signature") == F.col("right.signature")) & (F.col("left.other") == F.col("right.other")) & size_fits & meet)
+        .join(right.alias("right"), (F.col("left.signature") == F.col("right.signature")) & (F.col("left.other") == F.col("right.other")) & fits)
+        .select(*(F.struct(f"{x}.doc_id", f"{x}.n_shingles", f"{x}.n_rare").alias(x) for x in "ab"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .groupBy("a", "b")
         .count()
         .filter(_enough_shared("count", "a", "b", similarity) | _share_common("a", "b", similarity, F.col("count")))
