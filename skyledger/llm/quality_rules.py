@@ -18,6 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.training import training_sample
 from skyledger.llm.words import NOT_SPACE, slices, text_buffer, words_of
 from skyledger.sources.tables import materialize, read_table
 
@@ -99,8 +100,7 @@ def fit_score(rows: DataFrame, labels: DataFrame) -> Column:
     count, share = known.agg(F.count("*"), F.avg("label")).first()
     if not count or share in (0, 1):
         return F.lit(1.0 if share is None else float(share))
-    if count > TRAINING_ROWS:
-        known = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * TRAINING_ROWS / count))
+    known = materialize(training_sample(known, count, TRAINING_ROWS), "training")
     known = VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(known)
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, featureSubsetStrategy="onethird", seed=1).fit(known)
     rules = tree_rules(forest.toDebugString)
