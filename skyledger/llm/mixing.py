@@ -17,6 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.training import training_sample
 from skyledger.llm.words import slices, words_of
 from skyledger.sources.tables import materialize, read_table
 
@@ -54,10 +55,9 @@ def domain_posteriors(documents: DataFrame, labels: DataFrame, domains: list[str
     count = known.count()
     if not count:
         return rows.select("doc_id", "tokens", F.array(*[F.lit(1 / len(domains))] * len(domains)).alias("p"))
-    if count > TRAINING_ROWS:
-        known = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * TRAINING_ROWS / count))
+    sample = materialize(training_sample(known, count, TRAINING_ROWS), "training")
     as_vector = array_to_vector(F.col("profile").cast("array<double>")).alias("features")
-    model = LogisticRegression(regParam=1e-4, maxIter=50, family="multinomial").fit(known.select("label", as_vector))
+    model = LogisticRegression(regParam=1e-4, maxIter=50, family="multinomial").fit(sample.select("label", as_vector))
     scored = model.transform(rows.select("doc_id", "tokens", as_vector)).withColumn("p", vector_to_array("probability"))
     # Domains after the last one that has labels are unknown to the model.
     missing = F.array_repeat(F.lit(0.0), F.lit(len(domains)) - F.size("p"))
@@ -86,11 +86,14 @@ def fit_rates(members: DataFrame, targets: np.ndarray, least: float = 0.0) -> Co
         dot = lambda s: sum((s[i] * p[i] for i in range(1, k)), s[0] * p[0])
         return F.aggregate(path, F.lit(max(1.0, least)), lambda r, s: F.greatest(F.lit(float(least)), r + dot(s)))
 
+    before = None
     for _ in range(STEPS):
         now = members.select("tokens", "p", rate().alias("rate"))
         reached = np.array([x or 0.0 for x in now.agg(*(F.sum(weight * p[i] * F.col("rate")) for i in range(k))).first()])
-        if np.abs(targets - reached).max() <= TOLERANCE * max(targets.sum(), 1):
+        # Rates that may not fall can leave a rest that no further step removes.
+        if before is not None and np.abs(reached - before).max() <= TOLERANCE * max(targets.sum(), 1):
             break
+        before = reached
         steps.append((scale @ (targets - reached)).tolist())
     return rate()
 
