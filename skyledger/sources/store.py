@@ -126,24 +126,38 @@ def merge_latest(
     scan) and overwritten (dynamic partition overwrite); the rest of the table
     is neither read nor rewritten.  Merging the
     same updates twice changes nothing, so a replayed batch is harmless.
-    ``staging_dir`` must be a fresh folder; the merged partitions are written
-    there first because Spark cannot overwrite a path it is reading.
+
+    The merged partitions are written to ``staging_dir`` first.  An overwrite that
+    was stopped may have lost old partitions without writing new ones, so the
+    staged result is kept: a call with the same ``staging_dir`` finishes that
+    overwrite instead of merging anew.  Give each batch a folder of its own.
     """
-    fresh = latest_per_key(updates, key, newest_first)
-    stored = read_stored(spark, path)
-    if stored is None:
-        merged = fresh
+    finished = read_stored(spark, f"{staging_dir}/finished")
+    if finished is None:
+        staged = f"{staging_dir}/merged-{uuid.uuid4().hex}"
+        _merged(spark, path, updates, key, newest_first, partition_col).write.parquet(staged)
+        append_table(spark.range(0, 1, 1, 1).select(F.lit(staged).alias("path")), f"{staging_dir}/finished")
     else:
-        # The partition column is a function of the key, so the raw updates
-        # name the touched partitions without ranking them first.
-        touched = touched_partitions(updates, partition_col)
-        current = stored.filter(F.col(partition_col).isin(touched)).select(*fresh.columns)
-        merged = latest_per_key(current.unionByName(fresh), key, newest_first)
-    merged.write.parquet(staging_dir)
+        staged = finished.first()["path"]
     (
-        partitioned(spark.read.parquet(staging_dir).select(*fresh.columns), [partition_col])
+        partitioned(spark.read.parquet(staged), [partition_col])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
+
+
+def _merged(
+    spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str], newest_first: Sequence[Column | str], partition_col: str
+) -> DataFrame:
+    """The partitions that ``updates`` touch, with the newest row per key."""
+    fresh = latest_per_key(updates, key, newest_first)
+    stored = read_stored(spark, path)
+    if stored is None:
+        return fresh
+    # The partition column is a function of the key, so the raw updates
+    # name the touched partitions without ranking them first.
+    touched = touched_partitions(updates, partition_col)
+    current = stored.filter(F.col(partition_col).isin(touched)).select(*fresh.columns)
+    return latest_per_key(current.unionByName(fresh), key, newest_first)

@@ -92,11 +92,16 @@ def maintain_flight_history(
     staging_root: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream flight messages at ``source`` and upsert each micro-batch into ``history``."""
+    """Stream flight messages at ``source`` and upsert each micro-batch into ``history``.
+
+    A batch that was stopped half-way is replayed under the same number and finds
+    what it had staged, so no month of the history is lost.
+    """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        staging = f"{staging_root}/batch-{batch_id}-{uuid.uuid4().hex}"
-        flight_jobs.merge_flight_messages(spark, history, batch, staging)
+        # The stream's id is kept with its checkpoint; batch numbers of another stream start anew.
+        stream_id = spark.read.json(f"{checkpoint}/metadata").first()["id"]
+        flight_jobs.merge_flight_messages(spark, history, batch, f"{staging_root}/{stream_id}/batch-{batch_id}")
 
     messages = stream_source(spark, source, max_files_per_trigger)
     _run(messages.writeStream.foreachBatch(upsert), checkpoint)

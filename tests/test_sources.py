@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
 from skyledger.plans.bts import MEASURES, TEXT_COLUMNS
+from skyledger.plans.delay_files import load_delay_files
 from skyledger.sources import csv as csv_source
 from skyledger.sources.http import fetch_responses, send_with_retry
 from skyledger.sources.store import append_new_keys, append_table, append_with_ids, merge_latest
@@ -95,3 +97,24 @@ def test_merge_rewrites_only_touched_partitions(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "p", "v").collect())
     assert got == [("a", "p1", 2), ("b", "p2", 1)]
     assert sorted(os.listdir(os.path.join(path, "p=p2"))) == files_p2
+
+
+def test_stopped_merge_is_finished_from_its_staged_result(spark, tmp_path):
+    path, staging = str(tmp_path / "t"), str(tmp_path / "batch-1")
+    schema = "k int, v int, p string"
+    merge_latest(spark, path, spark.createDataFrame([(1, 1, "a"), (2, 1, "a"), (3, 1, "b")], schema), ["k"], [F.col("v").desc()], "p", str(tmp_path / "batch-0"))
+    update = spark.createDataFrame([(1, 2, "a")], schema)
+    merge_latest(spark, path, update, ["k"], [F.col("v").desc()], "p", staging)
+    # What an overwrite leaves that stops between removing a partition and writing it.
+    shutil.rmtree(tmp_path / "t" / "p=a")
+    merge_latest(spark, path, update, ["k"], [F.col("v").desc()], "p", staging)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v", "p").collect()) == [(1, 2, "a"), (2, 1, "a"), (3, 1, "b")]
+
+
+def test_delay_files_load_with_quotes_and_accents(spark, tmp_path):
+    # Made-up lines with a comma inside quotes and a letter outside ASCII.
+    cells = {"year": "2024", "month": "1", "carrier": "XX", "carrier_name": '"Línea, S.A."', "airport": "ABC", "airport_name": '"Málaga, ES: Sur"', "arr_flights": "12.0"}
+    text = ",".join(csv_source.CSV_COLUMNS) + "\n" + ",".join(cells.get(c, "") for c in csv_source.CSV_COLUMNS) + "\n"
+    (tmp_path / "delays.csv").write_bytes(text.encode("latin-1"))
+    row = load_delay_files(spark, [str(tmp_path / "delays.csv")], str(tmp_path / "store")).first()
+    assert (row["id"], row["carrier_name"], row["airport_name"], row["arr_flights"]) == (1, "Línea, S.A.", "Málaga, ES: Sur", 12)
