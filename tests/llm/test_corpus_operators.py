@@ -66,6 +66,23 @@ def test_only_the_first_of_repeated_spans_stays(spark):
     assert [r.text for r in got] == want and got[1].removed_sentences == 8
 
 
+def test_repeats_inside_long_sentences_are_removed(spark):
+    rng = random.Random(12)
+    new = lambda n, gap=" ": gap.join(invented(rng, 3) for _ in range(n))
+    passage, table = new(60), new(60, " | ")
+    # Random characters, made up for the test.
+    han = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9F00)) for _ in range(n))
+    chinese, unbroken = "".join(han(12) + "。" for _ in range(6)), han(200)
+    texts = [f"{new(3)} {x} {new(30)}" for x in (passage, table)] + [han(5) + "。" + chinese, han(3) + unbroken + han(30)]
+    texts += [f"{new(7)} {x} {new(25)}" for x in (passage, table)] + [han(9) + "。" + chinese + han(8), han(7) + unbroken + han(20)]
+    assert all("".join(sentences(t)) == t for t in texts)
+    got = [r.text for r in remove_repeated_spans(spark.createDataFrame(list(enumerate(texts)), TEXT)).orderBy("doc_id").collect()]
+    assert got[:4] == texts[:4] and got[6] == texts[6].replace(chinese, "")
+    for i, own, rest in (4, 32, 20), (5, 32, 20), (7, 27, 20):
+        left = len(got[i]) if i == 7 else len(got[i].replace("|", " ").split())
+        assert own <= left <= own + rest
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(9)
     good = lambda: " ".join(invented(rng, rng.randrange(1, 4)) for _ in range(80)) + "."
