@@ -40,6 +40,17 @@ def test_fingerprints_equal_a_plain_walk(spark):
     assert [r[0] for r in pair.select(likeness(F.col("a"), F.col("b"))).collect()] == [0.5, 1.0, 0.0]
 
 
+def test_edited_copies_without_anchors_stay_alike(spark):
+    rng = random.Random(5)
+    # Random words and characters, made up for the test.
+    texts = [[invented(rng, 4) + " " for _ in range(60)], [rng.choice("абвгдежз") * 3 + invented(rng, 2) + " " for _ in range(60)]]
+    texts += [[chr(rng.randrange(0x4E00, 0x9F00)) for _ in range(200)], [invented(rng, 4) + " | " for _ in range(9)]]
+    rows = [("".join(t), "".join(t[: len(t) * 3 // 4] + t[: len(t) // 4]), "".join(invented(rng, 4) + " " for _ in t)) for t in texts]
+    f = lambda c: fingerprint(F.col(c))
+    got = spark.createDataFrame(rows, "a string, b string, c string").select(likeness(f("a"), f("b")), likeness(f("a"), f("c"))).collect()
+    assert all(near > 0.5 and far < 0.1 for near, far in got)
+
+
 def test_turns_with_control_strings_come_back(spark):
     rng = random.Random(6)
     parts = ["[ROLE]", "[/ROLE]", "</s>", "[\\ROLE]", "<", "/s>", "</", "\\", "[/", "ROLE]", "é\n", " "]
