@@ -17,6 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.token_frames import encoder, standard_tokenizer
 from skyledger.llm.training import training_sample
 from skyledger.llm.words import slices, words_of
 from skyledger.sources.tables import materialize, read_table
@@ -29,8 +30,11 @@ STEPS, TOLERANCE = 50, 1e-4
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.17, "fr": 0.16, "es": 0.12}
 
 
-def word_profiles(documents: DataFrame) -> DataFrame:
-    """``doc_id``, number of words, and the share of words in each class."""
+def word_profiles(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``doc_id``, number of token ids with the one that ends the document, and the share of words in each class.
+
+    Texts without ids of their own have 0 tokens.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -38,18 +42,19 @@ def word_profiles(documents: DataFrame) -> DataFrame:
             n = np.diff(words.first)
             slot = np.repeat(np.arange(batch.num_rows), n) * CLASSES + (words.codes % np.uint64(CLASSES)).astype(np.int64)
             share = np.bincount(slot, minlength=batch.num_rows * CLASSES).reshape(-1, CLASSES) / np.maximum(n, 1)[:, None]
+            _, _, ids = encoder(tokenizer_file).look_up(batch.column("text").fill_null("").to_pylist())
             ends = pa.array(np.arange(0, share.size + 1, CLASSES, dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n.astype(np.int64)), pa.ListArray.from_arrays(ends, pa.array(share.ravel().astype(np.float32)))],
+                [batch.column("doc_id"), pa.array(np.where(ids > 0, ids + 1, 0).astype(np.int64)), pa.ListArray.from_arrays(ends, pa.array(share.ravel().astype(np.float32)))],
                 names=["doc_id", "tokens", "profile"],
             )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, tokens long, profile array<float>")
 
 
-def domain_posteriors(documents: DataFrame, labels: DataFrame, domains: list[str]) -> DataFrame:
+def domain_posteriors(documents: DataFrame, labels: DataFrame, domains: list[str], tokenizer_file: str) -> DataFrame:
     """``doc_id``, ``tokens`` and the probabilities ``p`` of the domains, learned from a bounded sample of ``labels`` (``doc_id``, ``domain``)."""
-    rows = materialize(word_profiles(documents), "profiles")
+    rows = materialize(word_profiles(documents, tokenizer_file), "profiles")
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")).cast("double") - 1
     known = rows.join(labels.filter(F.col("domain").isin(domains)).select("doc_id", number.alias("label")), "doc_id").filter("tokens > 0")
     count = known.count()
@@ -98,18 +103,19 @@ def fit_rates(members: DataFrame, targets: np.ndarray, least: float = 0.0) -> Co
     return rate()
 
 
-def mix_to_targets(documents: DataFrame, labels: DataFrame, shares: dict[str, float], least: float = 1.0) -> DataFrame:
+def mix_to_targets(documents: DataFrame, labels: DataFrame, shares: dict[str, float], least: float = 1.0, tokenizer_file: str | None = None) -> DataFrame:
     """Repeat documents until the domains' expected tokens have the given ``shares``.
 
+    Tokens are the ids that ``tokenizer_file`` gives, by default the one that token files are written with.
     The total is the smallest that needs no domain to shrink, so with ``least`` 1
     no document is lost: scarce domains are repeated.  A rate of 2.3 gives two
     copies, and a third to three documents in ten, chosen by a hash of the id.
-    Columns stay as they are; copies are equal rows.  Texts without words count
+    Columns stay as they are; copies are equal rows.  Texts without ids count
     no tokens and are kept once, as are documents without an id; rows that repeat
     an id each get its rate.  An empty table stays empty.
     """
     domains = sorted(shares)
-    members = materialize(domain_posteriors(documents, labels, domains).filter("tokens > 0 and doc_id is not null").dropDuplicates(["doc_id"]), "members")
+    members = materialize(domain_posteriors(documents, labels, domains, tokenizer_file or standard_tokenizer()).filter("tokens > 0 and doc_id is not null").dropDuplicates(["doc_id"]), "members")
     now = np.array([x or 0.0 for x in members.agg(*(F.sum(F.col("p")[i] * F.col("tokens")) for i in range(len(domains)))).first()])
     wanted = np.array([shares[d] for d in domains]) / sum(shares.values())
     total = max((n / w for n, w in zip(now, wanted) if w), default=0.0)

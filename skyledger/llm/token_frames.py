@@ -114,8 +114,8 @@ class Encoder:
         self.ids = np.concatenate([self.ids, _gather(np.concatenate(ids), begin, counts)])
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(counts)])
 
-    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and how many each text has."""
+    def look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the ids of each part of the texts begin, how many they are, and how many each text has."""
         if len(self.ids) > self.most:
             self.forget()
         words = [pieces(text) for text in texts]
@@ -124,7 +124,12 @@ class Encoder:
         self.learn()
         begin, count = self.first[entry], self.first[entry + 1] - self.first[entry]
         total = np.concatenate(([0], np.cumsum(count)))
-        return _gather(self.ids, begin, count), np.diff(total[ends])
+        return begin, count, np.diff(total[ends])
+
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
+        begin, count, lengths = self.look_up(texts)
+        return _gather(self.ids, begin, count), lengths
 
 
 def _gather(ids: np.ndarray, begin: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -139,6 +144,11 @@ def encoder(tokenizer_file: str) -> Encoder:
     return Encoder(tokenizer_file)
 
 
+def standard_tokenizer() -> str:
+    """word_bpe_49k.json in TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 class FrameWriter:
     def __init__(self, file: ShardFile, frame_ids: int = FRAME_IDS, level: int = 3):
         self.frame_ids, self.file, self.packer = frame_ids, file, zstandard.ZstdCompressor(level=level, write_checksum=True)
@@ -266,5 +276,4 @@ def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenized(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Write ``documents`` to a fresh shared folder, by default with word_bpe_49k.json in TOKENIZER_DIR, and read them back."""
     folder = new_scratch_dir(documents.sparkSession, "tokens")
-    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return read_token_files(write_token_files(documents, folder, file), folder)
+    return read_token_files(write_token_files(documents, folder, tokenizer_file or standard_tokenizer()), folder)

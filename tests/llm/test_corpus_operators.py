@@ -13,6 +13,7 @@ from skyledger.llm.mixing import mix_to_targets
 from skyledger.llm.quality_rules import quality_scores
 from skyledger.llm.repeated_spans import remove_repeated_spans, sentences, spans
 from skyledger.llm.spots import ANCHORS, as_text, fingerprint, likeness
+from skyledger.llm.token_frames import encoder, standard_tokenizer
 
 TEXT = "doc_id long, text string"
 
@@ -119,6 +120,19 @@ def test_mix_reaches_shares_without_losing_documents(spark):
     assert mix_to_targets(docs.limit(0), labels, {"a": 1.0}).count() == 0
 
 
+def test_shares_are_those_of_token_ids(spark):
+    rng = random.Random(11)
+    common = "the of and to in is was for that with on it as by at from are be or this".split()
+    rare = [invented(rng, 6) for _ in range(20)]
+    rows = [(i, " ".join(rng.choice(rare if i % 4 == 0 else common) for _ in range(50))) for i in range(400)]
+    labels = spark.createDataFrame([(i, "ab"[i % 4 == 0]) for i in range(400)], "doc_id long, domain string")
+    ids = Counter()
+    encode = encoder(standard_tokenizer())
+    for r in mix_to_targets(spark.createDataFrame(rows, TEXT), labels, {"a": 0.5, "b": 0.5}).collect():
+        ids["ab"[r.doc_id % 4 == 0]] += len(encode([r.text])[0]) + 1
+    assert abs(ids["b"] / ids["a"] - 1) < 0.05
+
+
 @pytest.mark.parametrize("name", sorted(TEMPLATES))
 def test_notices_are_found_with_their_spans(spark, name):
     changed = TEMPLATES["GPL-3.0"].replace("the GNU", "the well known GNU")
