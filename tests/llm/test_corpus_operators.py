@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm.chat import format_conversations, parse, read_conversations, render
-from skyledger.llm.licenses import TEMPLATES, find_notices
+from skyledger.llm.licenses import TEMPLATES, find_notices, whole_texts
 from skyledger.llm.mixing import mix_to_targets
 from skyledger.llm.quality_rules import quality_scores
 from skyledger.llm.repeated_spans import remove_repeated_spans, sentences, spans
@@ -140,3 +140,13 @@ def test_notices_are_found_with_their_spans(spark, name):
     found = {r.doc_id: r for r in find_notices(spark.createDataFrame(rows, TEXT)).collect()}
     assert set(found) == {1, 4} and found[1].license == name and found[1].coverage == 1 and found[1].first_word == 3
     assert found[4].license == "GPL-3.0" and found[4].coverage == 1
+
+
+def test_variants_and_whole_licenses_are_told_apart(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version."
+    cases = [("CC-BY-4.0", "Licensed under CC BY 4.0"), ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"), ("GPL-2.0", gnu)]
+    cases += [("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3.")]
+    cases += [x for x in whole_texts() if x[0] in ("MIT text", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0")]
+    found = find_notices(spark.createDataFrame([(i, f"qa qe {t} qo") for i, (_, t) in enumerate(cases)], TEXT)).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(i, name) for i, (name, _) in enumerate(cases)}
+    assert all(r.end_word - r.first_word > 100 for r in found if r.doc_id > 3)
