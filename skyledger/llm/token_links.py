@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Longer documents advance in several places at once, this many tokens apart.
 LANE = 512
 #: Bytes of text that are aligned at once.
-CHUNK = 4 << 20
+CHUNK = 2 << 20
 
 
 def byte_alphabet() -> dict[str, int]:

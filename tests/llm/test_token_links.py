@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from bisect import bisect_left
 from collections import Counter
 
 import numpy as np
@@ -39,7 +40,7 @@ def plain(rows):
                     at = 0
                     for i, t in side:
                         at += len(t)
-                        groups[np.searchsorted(common, at)][k].append(i)
+                        groups[bisect_left(common, at)][k].append(i)
         links = [(x, y) for g in groups for x in g[0] for y in g[1]]
         counts.update(set(links))
         found.append((doc_id, groups, links))
