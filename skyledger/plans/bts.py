@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import is_decimal_text, measure_value
 from skyledger.sources.store import append_table, append_with_ids, read_stored
-from skyledger.sources.tables import new_scratch_dir, read_table_in_arrival_order
+from skyledger.sources.tables import new_scratch_dir, read_table
 
 # The 15 measure columns of a delay-cause line, in file order.
 MEASURES = (
@@ -50,15 +50,13 @@ CORRECTION_FILE = "delay_causes_correction.csv"
 
 
 def bts_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed lines with their landing position (``_file``, ``_row``)."""
-    return read_table_in_arrival_order(spark, tables_dir, "bts_monthly")
+    """The landed lines."""
+    return read_table(spark, tables_dir, "bts_monthly")
 
 
 def conform_bts(lines: DataFrame) -> DataFrame:
     """Typed delay-history rows (without id) from text lines; no line is dropped."""
-    position = [c for c in ("_file", "_row") if c in lines.columns]
     return lines.select(
-        *position,
         "source_file",
         "line_no",
         F.col("year").cast("int").alias("year"),
@@ -91,13 +89,7 @@ def load_bts_batch(spark: SparkSession, lines: DataFrame, history_path: str, bat
     Returns the appended rows.
     """
     rows = conform_bts(lines).withColumn("load_batch", F.lit(batch))
-    if "_file" in rows.columns:
-        # The landing position identifies every line, copies included, so ids
-        # are deterministic and no bucket collects the copies of one line.
-        order, drop = ["_file", "_row"], ["_file", "_row"]
-    else:
-        order, drop = ["source_file", "line_no", "year", "month", *TEXT_COLUMNS, *MEASURES], []
-    return append_with_ids(spark, rows, history_path, order, drop=drop)
+    return append_with_ids(spark, rows, history_path)
 
 
 def bts_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -149,7 +141,7 @@ def historical_flights_load(spark: SparkSession, tables_dir: str, store_dir: str
     if read_stored(spark, history_path) is None:
         load_bts_batch(spark, bts_lines(spark, tables_dir), history_path)
     labels = label_history(spark.read.parquet(history_path))
-    append_with_ids(spark, labels, f"{store}/historical_flights", ["bts_flight_history_id"])
+    append_with_ids(spark, labels, f"{store}/historical_flights")
     return spark.read.parquet(f"{store}/historical_flights").select(
         "id", "source", "delay_minutes", "is_delayed", "bts_flight_history_id"
     )

@@ -7,17 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.bts import HISTORY_COLUMNS, load_bts_batch, text_length_violations
-from skyledger.sources.csv import read_delay_csv
+from skyledger.sources.csv import delay_lines, read_delay_csv
 from skyledger.sources.store import append_table
+from skyledger.sources.tables import materialize, new_scratch_dir, read_table
 
 
-def load_delay_files(spark: SparkSession, paths: str | Sequence[str], store_dir: str) -> DataFrame:
-    """Append ISO-8859-1 CSV files to the typed delay history in ``store_dir`` and return the whole history.
+def load_delay_lines(spark: SparkSession, lines: DataFrame, store_dir: str) -> DataFrame:
+    """Append text lines to the typed delay history in ``store_dir`` and return the whole history.
 
     New ids continue after the stored ones.  Over-long codes and names are loaded
     and reported in ``bts_length_violations`` next to the history.
     """
-    lines = read_delay_csv(spark, paths)
+    lines = materialize(lines, "delay-lines")  # files are split once, then read for the report and the load
     append_table(text_length_violations(lines), f"{store_dir}/bts_length_violations")
     load_bts_batch(spark, lines, f"{store_dir}/bts_flight_history")
     return spark.read.parquet(f"{store_dir}/bts_flight_history").select(*HISTORY_COLUMNS)
+
+
+def load_delay_files(spark: SparkSession, paths: str | Sequence[str], store_dir: str) -> DataFrame:
+    """Append ISO-8859-1 CSV files to the delay history in ``store_dir`` (see :func:`load_delay_lines`)."""
+    return load_delay_lines(spark, read_delay_csv(spark, paths), store_dir)
+
+
+def delay_csv_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the raw delay-cause files, as landed, into the typed delay history."""
+    store = store_dir or new_scratch_dir(spark, "delay_csv_load")
+    return load_delay_lines(spark, delay_lines(read_table(spark, tables_dir, "delay_files")), store)

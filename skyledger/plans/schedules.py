@@ -146,7 +146,7 @@ def routes_from_schedules(spark: SparkSession, tables_dir: str, store_dir: str |
     pairs = distinct_routes(schedule_rows(schedule_responses(spark, tables_dir))).select(
         "departure_airport", "arrival_airport", F.lit(0).alias("distance"), F.lit(False).alias("important")
     )
-    append_with_ids(spark, pairs, f"{store}/routes", ["departure_airport", "arrival_airport"])
+    append_with_ids(spark, pairs, f"{store}/routes")
     return spark.read.parquet(f"{store}/routes").select("id", "departure_airport", "arrival_airport", "distance", "important")
 
 

@@ -11,10 +11,11 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.keys import assign_ids, latest_per_key
+from skyledger.operators.keys import latest_per_key
+from skyledger.sources.tables import new_scratch_dir
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
@@ -54,24 +55,33 @@ def stored_max_id(spark: SparkSession, path: str, id_col: str = "id") -> int:
     return int(value or 0)
 
 
-def append_with_ids(
-    spark: SparkSession,
-    df: DataFrame,
-    path: str,
-    order: Sequence[str],
-    id_col: str = "id",
-    drop: Sequence[str] = (),
-) -> DataFrame:
+def number_stored_rows(spark: SparkSession, path: str, start: int = 0, id_col: str = "id") -> DataFrame:
+    """The rows of the Parquet folder ``path`` with the ids ``start + 1 .. start + n``.
+
+    A row's id is its position in its file plus the rows of the files before, so
+    rows are neither sorted nor shuffled.  Only the offsets are broadcast: a name and
+    a number for each file of the folder.
+    """
+    rows = spark.read.parquet(path)
+    placed = rows.select("*", rows["_metadata.file_name"].alias("_file"), rows["_metadata.row_index"].alias("_row"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = placed.join(F.broadcast(offsets), "_file")
+    return numbered.select((F.col("_offset") + F.col("_row") + F.lit(start + 1)).alias(id_col), *rows.columns)
+
+
+def append_with_ids(spark: SparkSession, df: DataFrame, path: str, id_col: str = "id") -> DataFrame:
     """Append ``df`` with ids continuing after the stored maximum; return the appended rows.
 
     The stored maximum is read first, then the new rows get ids above it (one
-    writer at a time).  ``drop`` names helper columns (such as the ordering
-    columns) that are not stored.  The returned frame reads back only the new ids.
+    writer at a time).  The rows are written once to scratch space, which fixes
+    their positions and with them their ids, even if a task runs again.
     """
     base = stored_max_id(spark, path, id_col)
-    with_ids = assign_ids(df, order, start=base, id_col=id_col)
-    cols = [id_col] + [c for c in df.columns if c != id_col and c not in drop]
-    append_table(with_ids.select(*cols), path)
+    staged = new_scratch_dir(spark, "rows-to-number")
+    df.write.parquet(staged)
+    append_table(number_stored_rows(spark, staged, base, id_col), path)
     return spark.read.parquet(path).filter(F.col(id_col) > F.lit(base))
 
 

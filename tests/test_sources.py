@@ -74,9 +74,9 @@ def test_append_helpers(spark, tmp_path):
     rows = spark.createDataFrame([(f"k{i}", i) for i in range(5001)], "k string, v int")
     append_table(rows, path)
     assert spark.read.parquet(path).count() == 5001
-    ids = append_with_ids(spark, rows.limit(10), str(tmp_path / "ids"), ["k"])
+    ids = append_with_ids(spark, rows.limit(10), str(tmp_path / "ids"))
     assert sorted(r.id for r in ids.collect()) == list(range(1, 11))
-    more = append_with_ids(spark, rows.limit(3), str(tmp_path / "ids"), ["k"])
+    more = append_with_ids(spark, rows.limit(3), str(tmp_path / "ids"))
     assert sorted(r.id for r in more.collect()) == [11, 12, 13]
     dim = str(tmp_path / "dim")
     inserted, known = append_new_keys(spark, rows.limit(4), dim, ["k"])
