@@ -1,24 +1,22 @@
 """Flights joined with their context: weather at departure, distances and names.
 
-Scale notes.  Weather matching is a range join: a document matches a flight
-when the flight's departure instant lies in ``[timestamp, timestamp + 90
-minutes)``.  Both sides are keyed by airport and a 90-minute time bucket; a
-flight looks in its own bucket and the one before, which covers every
-document that can be live at its departure.  The equi-join on (airport,
-bucket) spreads a busy hub airport over its time buckets, so no single key
-grows with the feed.  Dimension joins (airports, airlines, aircraft, time
-zones) are ordinary joins that adaptive execution broadcasts when it measures
-the dimension side small; the time-zone list is a fixed literal set.
+Scale notes.  Weather matching is an as-of join: a flight takes the latest
+document at its airport up to its departure.  Flights and documents of an airport
+and day are sorted together once, and a running "last document" passes over them,
+so flights are neither looked up twice nor multiplied by the documents they meet.
+A busy hub airport is spread over its days.  Dimension joins (airports,
+airlines, aircraft, time zones) are ordinary joins that adaptive execution
+broadcasts when it measures the dimension side small; the time-zone list is a
+fixed literal set.
 """
 
 from __future__ import annotations
 
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.time import MICROS_PER_MINUTE, local_to_utc, time_of_day_seconds
-from skyledger.operators.keys import latest_per_key
+from skyledger.functions.time import local_to_utc, plus_minutes, time_of_day_seconds, utc_day
 from skyledger.plans.flights import (
     CURRENT_MESSAGES_SQL,
     FLIGHT_DELAYS_BASE_SQL,
@@ -36,7 +34,9 @@ from skyledger.plans.weather import (
 )
 
 EARTH_RADIUS_KM = 6371.0
-BUCKET_MICROS = VALIDITY_MINUTES * MICROS_PER_MINUTE
+WEATHER_VALUES = ("temperature", "wind_speed", "visibility", "conditions")
+# Groups over which flights are dealt that can match no weather.
+UNMATCHED_SHARES = 4096
 # Tasks that write one month; the flights of a route stay together.
 MONTH_TASKS = 8
 FLIGHT_KEY = ("airline", "flight_number", "departure_date")
@@ -65,44 +65,36 @@ def departure_instants(flights: DataFrame, airports: DataFrame, zones: list[str]
     ).drop("_apt", "_tz")
 
 
-def _bucket(ts):
-    return F.floor(F.unix_micros(ts) / F.lit(BUCKET_MICROS))
-
-
-def match_weather(flights: DataFrame, docs: DataFrame, key=FLIGHT_KEY) -> DataFrame:
+def match_weather(flights: DataFrame, docs: DataFrame) -> DataFrame:
     """Attach the document live at each flight's departure airport and instant.
 
     Of several live documents, the latest ``timestamp`` wins, then the larger
-    ``response_id``.  Flights without a match keep null weather columns.
-    ``key`` identifies a flight.
+    ``response_id``.  All documents live equally long, so if the latest one has
+    expired, all have.  Flights without a match keep null weather columns.
     """
-    d = docs.select(
-        F.col("airport").alias("_w_airport"),
-        _bucket(F.col("timestamp")).alias("_w_bucket"),
-        F.col("timestamp").alias("_w_ts"),
-        F.col("response_id").alias("weather_response_id"),
-        "temperature",
-        "wind_speed",
-        "visibility",
-        "conditions",
+    weather = F.struct("timestamp", F.col("response_id").alias("weather_response_id"), *WEATHER_VALUES)
+    # A document is met on its own day and, if it is still live then, on the next.
+    days = F.array_distinct(F.array(utc_day("timestamp"), utc_day(plus_minutes("timestamp", VALIDITY_MINUTES))))
+    seen = docs.select(
+        F.col("airport").alias("_airport"), F.explode(days).alias("_day"), F.col("timestamp").alias("_at"),
+        F.lit(0).alias("_share"), F.col("response_id").alias("_order"), weather.alias("_doc"),
     )
-    probes = flights.filter(F.col("departure_utc").isNotNull()).select(
-        *key,
-        "departure_airport",
-        "departure_utc",
-        F.explode(F.array(_bucket(F.col("departure_utc")), _bucket(F.col("departure_utc")) - 1)).alias("_bucket"),
+    # Flights without an airport or instant match nothing; they are dealt over many groups.
+    known = F.col("departure_airport").isNotNull() & F.col("departure_utc").isNotNull()
+    asking = flights.select(
+        F.col("departure_airport").alias("_airport"), utc_day("departure_utc").alias("_day"), F.col("departure_utc").alias("_at"),
+        F.when(known, 0).otherwise(1 + F.pmod(F.xxhash64(*FLIGHT_KEY), F.lit(UNMATCHED_SHARES))).cast("int").alias("_share"),
+        F.struct(*flights.columns).alias("_flight"),
     )
-    cond = (
-        (F.col("departure_airport") == F.col("_w_airport"))
-        & (F.col("_bucket") == F.col("_w_bucket"))
-        & (F.col("_w_ts") <= F.col("departure_utc"))
-        & (F.col("departure_utc") < F.timestamp_micros(F.unix_micros("_w_ts") + F.lit(BUCKET_MICROS)))
+    together = asking.unionByName(seen, allowMissingColumns=True)
+    # At the same instant documents come first (a flight has no order number), the larger id last.
+    order = [F.col("_at"), F.col("_flight").isNotNull(), F.col("_order")]
+    up_to_now = Window.partitionBy("_airport", "_day", "_share").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    matched = together.withColumn("_last", F.last("_doc", ignorenulls=True).over(up_to_now)).filter(F.col("_flight").isNotNull())
+    live = F.when((F.col("_share") == 0) & (F.col("_at") < plus_minutes("_last.timestamp", VALIDITY_MINUTES)), F.col("_last"))
+    return matched.select("_flight.*", live.alias("_live")).select(
+        *flights.columns, *[F.col(f"_live.{c}").alias(c) for c in ("weather_response_id", *WEATHER_VALUES)]
     )
-    hits = probes.join(d, cond).select(
-        *key, "_w_ts", "weather_response_id", "temperature", "wind_speed", "visibility", "conditions"
-    )
-    best = latest_per_key(hits, list(key), [F.col("_w_ts").desc(), F.col("weather_response_id").desc()]).drop("_w_ts")
-    return flights.join(best, list(key), "left")
 
 
 def flights_with_departure_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,22 +154,23 @@ def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.when(root > 1.0, F.lit(1.0)).otherwise(root))
 
 
+def with_distance(routes: DataFrame, airports: DataFrame) -> DataFrame:
+    """Add ``distance_km`` between both airports; null when either is unknown or lacks a coordinate."""
+    ends = []
+    for side in ("departure", "arrival"):
+        position = F.struct("latitude", "longitude").alias(f"_{side}")
+        ends.append(airports.select(F.col("iata_code").alias(f"{side}_airport"), position))
+    joined = routes.join(ends[0], "departure_airport", "left").join(ends[1], "arrival_airport", "left")
+    distance = great_circle_km(*(F.col(f"_{side}.{c}") for side in ("departure", "arrival") for c in ("latitude", "longitude")))
+    return joined.select(*routes.columns, distance.alias("distance_km"))
+
+
 def route_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Great-circle distance of every flown route, with the number of flights on it."""
     flights = current_messages(flight_records(spark, tables_dir))
     routes = flights.groupBy("departure_airport", "arrival_airport").agg(F.count(F.lit(1)).alias("flights"))
-    airports = ReferenceData(spark, tables_dir).airports().select("iata_code", "latitude", "longitude")
-    dep = airports.select(F.col("iata_code").alias("_d"), F.col("latitude").alias("_dlat"), F.col("longitude").alias("_dlon"))
-    arr = airports.select(F.col("iata_code").alias("_a"), F.col("latitude").alias("_alat"), F.col("longitude").alias("_alon"))
-    joined = routes.join(dep, F.col("departure_airport") == F.col("_d"), "left").join(
-        arr, F.col("arrival_airport") == F.col("_a"), "left"
-    )
-    return joined.select(
-        "departure_airport",
-        "arrival_airport",
-        great_circle_km(F.col("_dlat"), F.col("_dlon"), F.col("_alat"), F.col("_alon")).alias("distance_km"),
-        "flights",
-    )
+    measured = with_distance(routes, ReferenceData(spark, tables_dir).airports())
+    return measured.select("departure_airport", "arrival_airport", "distance_km", "flights")
 
 
 def flight_details(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,10 +20,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.time import time_of_day_seconds
+from skyledger.functions.time import journey_minutes, time_of_day_seconds
 from skyledger.plans.bts import bts_lines, conform_bts
 from skyledger.plans.enrichment import FLIGHT_KEY, flights_with_departure_weather
 from skyledger.sources.tables import materialize
@@ -45,15 +45,6 @@ NUMERIC_FEATURES = (
 TRAIN_SHARE = 0.8
 
 
-def journey_minutes(c: str) -> Column:
-    """Minutes of an ISO 8601 duration such as ``PT2H35M`` (null when malformed)."""
-    pattern = r"^PT(?:([0-9]+)H)?(?:([0-9]+)M)?$"
-    ok = F.col(c).rlike(pattern) & (F.col(c) != "PT")
-    hours = F.coalesce(F.regexp_extract(c, pattern, 1).try_cast("int"), F.lit(0))
-    minutes = F.coalesce(F.regexp_extract(c, pattern, 2).try_cast("int"), F.lit(0))
-    return F.when(ok, hours * 60 + minutes)
-
-
 def feature_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per current flight with its features and label (null when not measured)."""
     flights = flights_with_departure_weather(spark, tables_dir)
