@@ -7,6 +7,9 @@ one, retrying HTTP 429 up to ``max_attempts`` attempts with a wait between.
 Reference-data pages use four attempts; schedule and weather requests try
 once.  A rerun task resends its partition, so fetching is at-least-once: land
 the result once (write it) before anything reads it twice.
+
+``replay_transport`` answers from responses that were landed before, so that a
+crawl can be run again without its service.
 """
 
 from __future__ import annotations
@@ -26,7 +29,8 @@ from pyspark.sql import DataFrame
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Transport = Callable[[str], tuple[int, str | None]]
+Answer = tuple[int, str | None]
+Transport = Callable[[str], Answer]
 RATE_LIMITED = 429
 
 
@@ -45,6 +49,18 @@ def urllib_transport(headers: dict[str, str] | None = None, timeout: float = 30.
     return send
 
 
+def replay_transport(answers: Sequence[dict]) -> Transport:
+    """A transport for one request: ``status`` and ``body`` of its landed answers in order, the last one again and again."""
+    left = iter(answers)
+    last = answers[-1]
+
+    def send(url: str) -> Answer:
+        answer = next(left, last)
+        return answer["status"], answer["body"]
+
+    return send
+
+
 def send_with_retry(
     transport: Transport, url: str, max_attempts: int, retry_wait: float, sleep: Callable[[float], None] = time.sleep
 ) -> tuple[int, str | None, int]:
@@ -60,37 +76,42 @@ def send_with_retry(
 
 def fetch_responses(
     requests: DataFrame,
-    transport_factory: Callable[[], Transport],
+    transport_factory: Callable[..., Transport],
     key_cols: Sequence[str],
     url_col: str = "url",
     max_attempts: int = 1,
     retry_wait: float = 10.0,
     parallelism: int | None = None,
     sleep: Callable[[float], None] = time.sleep,
+    context_col: str | None = None,
 ) -> DataFrame:
     """Send every request and return ``keys, url, status, body, attempts, fetched_at``.
 
+    Each task calls ``transport_factory`` once.  With ``context_col``, each request
+    has a transport of its own, made from that column's value.
+
     ``parallelism`` caps how many requests are in flight at once (one per
     task); keys and tokens stay inside the transport, out of the table.
     """
     cols = [*key_cols, url_col]
     schema_fields = [f"{c} {requests.schema[c].dataType.simpleString()}" for c in cols]
     schema = ", ".join(schema_fields) + ", status int, body string, attempts int, fetched_at timestamp"
-    source = requests.select(*cols)
+    source = requests.select(*cols, *([context_col] if context_col else []))
     if parallelism:
         source = source.repartition(parallelism)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport = transport_factory()
+        shared = None if context_col else transport_factory()
         for batch in batches:
             statuses, bodies, attempts, stamps = [], [], [], []
-            for url in batch[url_col]:
+            for i, url in enumerate(batch[url_col]):
+                transport = shared or transport_factory(batch[context_col].iat[i])
                 status, body, n = send_with_retry(transport, url, max_attempts, retry_wait, sleep)
                 statuses.append(status)
                 bodies.append(body)
                 attempts.append(n)
                 stamps.append(datetime.now(timezone.utc))
-            out = batch.copy()
+            out = batch[cols].copy()
             out["status"] = pd.Series(statuses, dtype="int32", index=out.index)
             out["body"] = pd.Series(bodies, dtype=object, index=out.index)
             out["attempts"] = pd.Series(attempts, dtype="int32", index=out.index)
