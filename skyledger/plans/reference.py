@@ -236,6 +236,7 @@ FIELD_PATHS = {
     "airlines": {"airline_code": "$.AirlineID", "airline_code_icao": "$.AirlineID_ICAO"},
     "aircraft": {"aircraft_code": "$.AircraftCode", "airline_equip_code": "$.AirlineEquipCode"},
 }
+COORDINATE_PATHS = {"latitude": "$.Position.Coordinate.Latitude", "longitude": "$.Position.Coordinate.Longitude"}
 # Required fields per endpoint, in the order the rules check them.
 REQUIRED = {
     "countries": ("code", "name"),
@@ -256,23 +257,25 @@ OUTPUT_COLUMNS = {
 ARRIVAL_ORDER = ("page_offset", "record_pos")
 
 
+def dimension_fields(endpoint: str) -> dict[str, Column]:
+    """The dimension columns of one endpoint, read from ``record``."""
+    rec = F.col("record")
+    fields = {name: vget(rec, path, "string") for name, path in FIELD_PATHS[endpoint].items()}
+    names = vget(rec, "$.Names.Name")
+    fields[NAME_COLUMN[endpoint]] = localized_name(names, accept_lists=endpoint not in ("airlines", "aircraft"))
+    if endpoint == "airports":
+        fields |= {name: vget(rec, path, "double") for name, path in COORDINATE_PATHS.items()}
+        fields["location_type"] = F.lit(None).cast("string")
+    return fields
+
+
 def dimension_records(records: DataFrame, endpoint: str) -> DataFrame:
     """Flatten one endpoint's records into its dimension columns (unfiltered).
 
     Keeps ``page_offset`` and ``record_pos`` for arrival order.
     """
-    rec = F.col("record")
-    cols = [F.col("page_offset"), F.col("record_pos").cast("int").alias("record_pos")]
-    cols += [vget(rec, path, "string").alias(name) for name, path in FIELD_PATHS[endpoint].items()]
-    names = vget(rec, "$.Names.Name")
-    cols.append(localized_name(names, accept_lists=endpoint not in ("airlines", "aircraft")).alias(NAME_COLUMN[endpoint]))
-    if endpoint == "airports":
-        cols += [
-            vget(rec, "$.Position.Coordinate.Latitude", "double").alias("latitude"),
-            vget(rec, "$.Position.Coordinate.Longitude", "double").alias("longitude"),
-            F.lit(None).cast("string").alias("location_type"),
-        ]
-    return records.filter(F.col("endpoint") == endpoint).select(*cols)
+    fields = [column.alias(name) for name, column in dimension_fields(endpoint).items()]
+    return records.filter(F.col("endpoint") == endpoint).select("page_offset", F.col("record_pos").cast("int").alias("record_pos"), *fields)
 
 
 def required_ok(endpoint: str) -> Column:
