@@ -319,11 +319,17 @@ def dimension_rows(records: DataFrame, endpoint: str, cities: DataFrame | None =
 
 
 class ReferenceData:
-    """The parsed records of counted pages and the five dimensions derived from them."""
+    """The parsed records of counted pages and the five dimensions derived from them.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    With ``written``, the records are written once, so that jobs over several
+    dimensions parse each page once and not for every dimension.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, written: bool = False):
         self.spark = spark
         self.records = page_record_variants(api_pages(spark, tables_dir))
+        if written:
+            self.records = materialize(self.records, "page-records")
 
     def dimension(self, endpoint: str) -> DataFrame:
         cities = self.dimension("cities") if endpoint == "airports" else None
@@ -385,6 +391,23 @@ airlines_load = _load("airlines")
 aircraft_load = _load("aircraft")
 
 
+def sync_dimensions(spark: SparkSession, ref: ReferenceData, store_dir: str) -> dict[str, DataFrame]:
+    """Append what is new to the five stored dimensions, parents first; return the rows of each load.
+
+    Keys that are stored already stay as they are, so a rerun on unchanged pages adds nothing.
+    """
+    loaded = {}
+    for endpoint in ("countries", "cities", "airports", "airlines", "aircraft"):
+        if endpoint == "airports":
+            cities = spark.read.parquet(f"{store_dir}/{TABLE_NAMES['cities']}")
+            rows = dimension_rows(ref.records, endpoint, cities)
+        else:
+            rows = ref.dimension(endpoint)
+        store_dimension(spark, rows, endpoint, store_dir)
+        loaded[endpoint] = rows
+    return loaded
+
+
 def reference_data_sync(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Refresh all five dimensions in foreign-key order and report rows and rejected records.
 
@@ -392,16 +415,10 @@ def reference_data_sync(spark: SparkSession, tables_dir: str, store_dir: str | N
     (required fields, the city check or deduplication).  A rerun on unchanged
     pages inserts nothing new.
     """
-    store = store_dir or new_scratch_dir(spark, "reference_data_sync")
-    ref = ReferenceData(spark, tables_dir)
+    ref = ReferenceData(spark, tables_dir, written=True)
+    loaded = sync_dimensions(spark, ref, store_dir or new_scratch_dir(spark, "reference_data_sync"))
     reports = []
-    for endpoint in ("countries", "cities", "airports", "airlines", "aircraft"):
-        if endpoint == "airports":
-            cities = spark.read.parquet(f"{store}/{TABLE_NAMES['cities']}")
-            rows = dimension_rows(ref.records, endpoint, cities)
-        else:
-            rows = ref.dimension(endpoint)
-        store_dimension(spark, rows, endpoint, store)
+    for endpoint, rows in loaded.items():
         tagged = rows.select(F.lit(1).alias("_row"), F.lit(0).alias("_record")).unionByName(
             ref.records.filter(F.col("endpoint") == endpoint).select(F.lit(0).alias("_row"), F.lit(1).alias("_record"))
         )
@@ -478,7 +495,7 @@ def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame, par
 
 def reference_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Foreign-key violations across the loaded dimensions and the flight messages."""
-    ref = ReferenceData(spark, tables_dir)
+    ref = ReferenceData(spark, tables_dir, written=True)
     countries, cities, airports = ref.countries(), ref.cities(), ref.airports()
     airlines, aircraft = ref.airlines(), ref.aircraft()
     flights = read_table(spark, tables_dir, "flight_records")

@@ -140,13 +140,19 @@ def distinct_routes(rows: DataFrame) -> DataFrame:
     return rows.select("departure_airport", "arrival_airport").distinct()
 
 
+def new_routes(pairs: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Rows for the routes table, without ids: pairs that it lacks, with the default distance and flag."""
+    key = ["departure_airport", "arrival_airport"]
+    if stored is not None:
+        known = stored.select(*(F.col(c).alias(f"_{c}") for c in key))
+        pairs = pairs.join(known, F.col(key[0]).eqNullSafe(F.col(f"_{key[0]}")) & F.col(key[1]).eqNullSafe(F.col(f"_{key[1]}")), "left_anti")
+    return pairs.select(*key, F.lit(0).alias("distance"), F.lit(False).alias("important"))
+
+
 def routes_from_schedules(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Derive the routes table: distinct airport pairs with schedule rows, default distance and flag."""
     store = store_dir or new_scratch_dir(spark, "routes_from_schedules")
-    pairs = distinct_routes(schedule_rows(schedule_responses(spark, tables_dir))).select(
-        "departure_airport", "arrival_airport", F.lit(0).alias("distance"), F.lit(False).alias("important")
-    )
-    append_with_ids(spark, pairs, f"{store}/routes")
+    append_with_ids(spark, new_routes(distinct_routes(schedule_rows(schedule_responses(spark, tables_dir)))), f"{store}/routes")
     return spark.read.parquet(f"{store}/routes").select("id", "departure_airport", "arrival_airport", "distance", "important")
 
 

@@ -46,12 +46,13 @@ def history_rows(pages: DataFrame) -> DataFrame:
     ``from`` and ``to`` keep the airport code in parentheses.  Pages saved
     twice give their rows twice.
     """
-    rows = html_table_rows(pages)
-    tags = pages.select("fetch_id", normalized_flight_number("flight_number").alias("flight_number"), "fetched_at")
+    tagged = pages.select(
+        "fetch_id", "html", normalized_flight_number("flight_number").alias("flight_number"), F.unix_micros("fetched_at").alias("fetched_at")
+    )
+    rows = html_table_rows(tagged, keep=["flight_number", "fetched_at"]).filter(F.size("cells") >= MIN_CELLS)
     fields = [F.get("cells", pos).alias(name) for name, pos in CELL_POSITIONS.items()]
-    parsed = rows.filter(F.size("cells") >= MIN_CELLS).select("fetch_id", "row_pos", *fields)
-    parsed = parsed.withColumn("from", code_in_parens("from")).withColumn("to", code_in_parens("to"))
-    return parsed.join(tags, "fetch_id")
+    parsed = rows.select("fetch_id", "row_pos", *fields, "flight_number", F.timestamp_micros("fetched_at").alias("fetched_at"))
+    return parsed.withColumn("from", code_in_parens("from")).withColumn("to", code_in_parens("to"))
 
 
 def html_table_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ expressions on its output.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -117,28 +117,22 @@ def table_rows(html: str | None, table_id: str = "tbl-datatable", row_class: str
     return parser.rows
 
 
-def html_table_rows(pages: DataFrame, key: str = "fetch_id", html: str = "html") -> DataFrame:
-    """One row per data row of each page: ``(fetch_id, row_pos, cells)``.
+def html_table_rows(pages: DataFrame, key: str = "fetch_id", html: str = "html", keep: Sequence[str] = ()) -> DataFrame:
+    """One row per data row of each page: ``(fetch_id, row_pos, cells)`` and the page's ``keep`` columns.
 
-    Only the key and the page text go to Python; pages are whole, never cut.
+    Only these columns and the page text go to Python; pages are whole, never cut.
+    Timestamps are better kept as numbers, since pandas turns them into local times.
     """
-    source = pages.select(key, html)
+    kept = ", ".join(f"`{c}` {pages.schema[c].dataType.simpleString()}" for c in keep)
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, positions, cells = [], [], []
-            for page_id, text in zip(batch[key], batch[html]):
-                for pos, row in enumerate(table_rows(text)):
-                    ids.append(page_id)
-                    positions.append(pos)
-                    cells.append(row)
-            yield pd.DataFrame(
-                {
-                    "fetch_id": pd.Series(ids, dtype="int64"),
-                    "row_pos": pd.Series(positions, dtype="int32"),
-                    # Explicit object dtype: an empty batch would otherwise become float64.
-                    "cells": pd.Series(cells, dtype=object),
-                }
-            )
-
-    return source.mapInPandas(extract, ROW_SCHEMA)
+            rows = [table_rows(text) for text in batch[html]]
+            counts = [len(r) for r in rows]
+            out = batch[[key, *keep]].loc[batch.index.repeat(counts)].reset_index(drop=True).rename(columns={key: "fetch_id"})
+            out.insert(1, "row_pos", pd.Series([k for n in counts for k in range(n)], dtype="int32"))
+            # Explicit object dtype: an empty batch would otherwise become float64.
+            out.insert(2, "cells", pd.Series([cells for r in rows for cells in r], dtype=object))
+            yield out
+
+    return pages.select(key, *keep, html).mapInPandas(extract, f"{ROW_SCHEMA}, {kept}" if kept else ROW_SCHEMA)

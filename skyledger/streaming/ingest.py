@@ -22,6 +22,7 @@ with a processing-time trigger.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,12 @@ from pyspark.sql import functions as F
 from skyledger.functions.time import utc_month
 from skyledger.operators.keys import first_per_key
 from skyledger.plans import flights as flight_jobs
+from skyledger.plans.bts import conform_bts, label_history
 from skyledger.plans.schedules import SCHEDULE_COLUMNS, schedule_rows
+from skyledger.plans.tracker import HISTORY_COLUMNS as TRACKER_COLUMNS
+from skyledger.plans.tracker import history_rows
 from skyledger.plans.weather import DOCUMENT_COLUMNS, hourly_windows, weather_documents
-from skyledger.sources.store import append_table, partitioned, read_stored, touched_partitions
+from skyledger.sources.store import append_table, number_stored_rows, partitioned, read_stored, touched_partitions
 from skyledger.sources.tables import new_scratch_dir, table_path
 
 # Tasks that write one month of a micro-batch.
@@ -84,6 +88,48 @@ def ingest_schedules(
     return spark.read.parquet(store).select(*SCHEDULE_COLUMNS)
 
 
+def ingest_tracker(
+    spark: SparkSession, source: str, store: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream saved tracker pages at ``source`` into the tracker history at ``store``."""
+    rows = history_rows(stream_source(spark, source, max_files_per_trigger)).select(*TRACKER_COLUMNS)
+    _run(rows.writeStream.format("parquet").option("path", store), checkpoint)
+    return spark.read.parquet(store).select(*TRACKER_COLUMNS)
+
+
+def ingest_delay_lines(
+    spark: SparkSession,
+    source: str,
+    to_lines: Callable[[DataFrame], DataFrame],
+    feed: str,
+    history: str,
+    labels: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Stream delay-cause lines at ``source`` into the delay history, and one label for each of its rows.
+
+    ``to_lines`` turns landed rows into text lines.  Every micro-batch is a folder
+    of its own in both tables, named by feed and batch, and a replayed batch overwrites
+    it.  Ids continue after those of all other folders, so several feeds can fill
+    one history, one after another.  A label has the id of its row.
+    """
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        name = f"{feed}-{batch_id:06d}"
+        staged = new_scratch_dir(spark, "rows-to-number")
+        conform_bts(to_lines(batch)).write.parquet(staged)
+        stored = read_stored(spark, history)
+        others = 0 if stored is None else stored.filter(F.col("load") != name).agg(F.max("id")).first()[0]
+        rows = number_stored_rows(spark, staged, others or 0)
+        rows.write.mode("overwrite").parquet(f"{history}/load={name}")
+        made = label_history(spark.read.parquet(f"{history}/load={name}"))
+        made.select(F.col("bts_flight_history_id").alias("id"), "*").write.mode("overwrite").parquet(f"{labels}/load={name}")
+
+    landed = stream_source(spark, source, max_files_per_trigger)
+    _run(landed.writeStream.foreachBatch(load), checkpoint)
+
+
 def maintain_flight_history(
     spark: SparkSession,
     source: str,

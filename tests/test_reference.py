@@ -219,3 +219,14 @@ def test_rerun_reports_already_stored_keys(spark, sf_dir, tmp_store):
     ref.countries_load(spark, sf_dir, store_dir=tmp_store)
     assert spark.read.parquet(f"{tmp_store}/countries").count() == first
     assert spark.read.parquet(f"{tmp_store}/countries_already_stored").count() == first
+
+
+def test_sync_parses_pages_once(spark, small_dir):
+    """The report over five dimensions reads the written records, not the landed pages."""
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        ref.reference_data_sync(spark, small_dir).explain("formatted")
+    assert "page-records" in out.getvalue() and "api_pages" not in out.getvalue()
