@@ -48,3 +48,25 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def follow_links(starts: DataFrame, links: DataFrame, node: list[str]) -> DataFrame:
+    """All nodes reached from ``starts`` where each node links at most one other, with the fewest steps as ``wave``.
+
+    ``starts`` holds the columns ``node``; ``links`` also holds ``next``, a struct of
+    the same columns.  Steps are doubled: once the next node of every node is
+    known, so is the one after two steps, then four, so a chain of a thousand nodes
+    takes about ten rounds.  Both tables are written in each round.
+    """
+    reached = materialize(starts.select(*node, F.lit(0).alias("wave")), "reached")
+    links = links.filter(F.col("next").isNotNull()).select(*node, "next")
+    step, count = 1, reached.count()
+    while True:
+        ahead = reached.join(links, node).select(*[F.col(f"next.{c}").alias(c) for c in node], (F.col("wave") + step).alias("wave"))
+        reached = materialize(reached.union(ahead).groupBy(*node).agg(F.min("wave").alias("wave")), "reached")
+        before, count = count, reached.count()
+        if count == before:
+            return reached
+        second = links.select(F.struct(*node).alias("next"), F.col("next").alias("after"))
+        links = materialize(links.join(second, "next").select(*node, F.col("after").alias("next")), "links")
+        step *= 2

@@ -32,13 +32,12 @@ from skyledger.plans.weather import (
     weather_documents,
     weather_responses,
 )
+from skyledger.sources.store import partitioned
 
 EARTH_RADIUS_KM = 6371.0
 WEATHER_VALUES = ("temperature", "wind_speed", "visibility", "conditions")
 # Groups over which flights are dealt that can match no weather.
 UNMATCHED_SHARES = 4096
-# Tasks that write one month; the flights of a route stay together.
-MONTH_TASKS = 8
 FLIGHT_KEY = ("airline", "flight_number", "departure_date")
 
 
@@ -208,10 +207,9 @@ def store_flight_details(details: DataFrame, path: str) -> None:
     row-group statistics let route, airline or aircraft filters skip most of
     a file.  This layout stands in for the secondary indexes of a database.
     """
-    laid_out = (
-        details.withColumn("departure_month", F.trunc("departure_date", "month"))
-        .repartition("departure_month", F.pmod(F.xxhash64("departure_airport", "arrival_airport"), F.lit(MONTH_TASKS)))
-        .sortWithinPartitions("departure_airport", "arrival_airport", "departure_date", "airline", "equipment_aircraft_code")
+    by_month = partitioned(details.withColumn("departure_month", F.trunc("departure_date", "month")), ["departure_month"])
+    laid_out = by_month.sortWithinPartitions(
+        "departure_month", "departure_airport", "arrival_airport", "departure_date", "airline", "equipment_aircraft_code"
     )
     laid_out.write.mode("overwrite").partitionBy("departure_month").parquet(path)
 

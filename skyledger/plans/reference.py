@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.json import as_element_array, localized_name, next_link, parse_body, vget
 from skyledger.functions.text import is_present
+from skyledger.operators.graph import follow_links
 from skyledger.operators.keys import first_per_key, latest_per_key
 from skyledger.sources.store import append_new_keys, append_table
 from skyledger.sources.tables import materialize, new_scratch_dir, read_table
@@ -180,9 +181,8 @@ def page_request_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_crawl_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Follow next links from each endpoint's offset-0 page through the landed pages.
 
-    A breadth-first search: each wave joins the newly reached URLs with the
-    landed effective attempt per URL and its next link, and keeps targets not
-    reached before.  Every wave is written to the scratch folder so lineage stays short.
+    The landed effective attempt of a URL names its next page, so the pages of an
+    endpoint form chains, which are followed 1, 2, 4, ... pages at a time.
     """
     pages = api_pages(spark, tables_dir)
     meta = page_metadata(pages)
@@ -191,31 +191,11 @@ def page_crawl_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("status") == 200, F.col("link_next"))
         .when(F.col("status") == 404, set_offset(F.col("url"), F.col("page_offset") + PAGE_SIZE))
     )
-    edges = materialize(per_url.select("endpoint", "url", next_url.alias("next_url")), "crawl-edges")
-    landed = pages.select("endpoint", "url").distinct()
-    start = landed.filter(url_offset(F.col("url")) == 0).select("endpoint", "url", F.lit(0).alias("wave"))
-    waves = [materialize(start, "crawl-wave")]
-    while True:
-        reached = waves[0]
-        for w in waves[1:]:
-            reached = reached.unionByName(w)
-        step = (
-            waves[-1].join(edges, ["endpoint", "url"])
-            .filter(F.col("next_url").isNotNull())
-            .select("endpoint", F.col("next_url").alias("url"))
-            .distinct()
-            .join(reached.select("endpoint", "url"), ["endpoint", "url"], "left_anti")
-            .select("endpoint", "url", F.lit(len(waves)).alias("wave"))
-        )
-        step = materialize(step, "crawl-wave")
-        if step.isEmpty():
-            break
-        waves.append(step)
-    reached = waves[0]
-    for w in waves[1:]:
-        reached = reached.unionByName(w)
-    flagged = landed.select("endpoint", "url", F.lit(True).alias("landed"))
-    return reached.join(flagged, ["endpoint", "url"], "left").select(
+    following = F.when(next_url.isNotNull(), F.struct("endpoint", next_url.alias("url")))
+    links = materialize(per_url.select("endpoint", "url", following.alias("next")), "crawl-links")
+    landed = links.select("endpoint", "url", F.lit(True).alias("landed"))
+    reached = follow_links(links.filter(url_offset(F.col("url")) == 0), links, ["endpoint", "url"])
+    return reached.join(landed, ["endpoint", "url"], "left").select(
         "endpoint", "url", F.col("wave").cast("int"), F.coalesce("landed", F.lit(False)).alias("landed")
     )
 

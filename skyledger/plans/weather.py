@@ -39,6 +39,7 @@ from skyledger.sources.store import append_table
 from skyledger.sources.tables import new_scratch_dir, read_table
 
 VALIDITY_MINUTES = 90
+HOURLY_SUMS = ("observations", "temperature_sum", "temperatures", "max_wind_speed", "min_visibility")
 DOCUMENT_COLUMNS = (
     "response_id",
     "airport",
@@ -189,7 +190,9 @@ def weather_retention(
     docs = weather_documents(weather_responses(spark, tables_dir))
     append_table(docs.withColumn("month", utc_month("timestamp")), current, partition_by=("month",))
     survivors = f"{store}/weather-retained"
-    append_table(not_expired(spark.read.parquet(current), utc_instant(as_of)), survivors, partition_by=("month",))
+    oldest = utc_month(plus_minutes(utc_instant(as_of), -VALIDITY_MINUTES))
+    kept = not_expired(spark.read.parquet(current).filter(F.col("month") >= oldest), utc_instant(as_of))  # earlier months are not read
+    append_table(kept, survivors, partition_by=("month",))
     return spark.read.parquet(survivors).select(*DOCUMENT_COLUMNS)
 
 
@@ -222,29 +225,32 @@ def approx_temperature_quantiles(spark: SparkSession, tables_dir: str, accuracy:
     return agg.select("airport", "observations", F.get("_p", 0).alias("p50"), F.get("_p", 1).alias("p90"))
 
 
-def hourly_windows(docs: DataFrame) -> DataFrame:
+def hourly_sums(docs: DataFrame) -> DataFrame:
+    """What documents add to their airport's UTC hour; sums of different documents can be merged."""
+    return docs.groupBy("airport", F.window("timestamp", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.sum("temperature").alias("temperature_sum"),
+        F.count("temperature").alias("temperatures"),
+        F.max("wind_speed").alias("max_wind_speed"),
+        F.min("visibility").alias("min_visibility"),
+    ).select("airport", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *HOURLY_SUMS)
+
+
+def merge_hourly_sums(sums: DataFrame) -> DataFrame:
     """Per airport and UTC hour: observations, mean temperature, max wind, min visibility."""
-    w = F.window("timestamp", "1 hour")
-    return (
-        docs.groupBy("airport", w.alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("observations"),
-            F.avg("temperature").alias("avg_temperature"),
-            F.max("wind_speed").alias("max_wind_speed"),
-            F.min("visibility").alias("min_visibility"),
-        )
-        .select(
-            "airport",
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "observations",
-            "avg_temperature",
-            "max_wind_speed",
-            "min_visibility",
-        )
+    return sums.groupBy("airport", "window_start", "window_end").agg(
+        F.sum("observations").alias("observations"),
+        F.try_divide(F.sum("temperature_sum"), F.sum("temperatures")).alias("avg_temperature"),
+        F.max("max_wind_speed").alias("max_wind_speed"),
+        F.min("min_visibility").alias("min_visibility"),
     )
 
 
+def hourly_windows(docs: DataFrame) -> DataFrame:
+    """The hourly windows of all ``docs``."""
+    return merge_hourly_sums(hourly_sums(docs))
+
+
 def weather_requests(
     spark: SparkSession, tables_dir: str, base_url: str = WEATHER_API
 ) -> DataFrame:

@@ -10,9 +10,9 @@ loses nor repeats input:
   exactly once;
 * the flight history merges each micro-batch by flight key; the merge is
   idempotent, so a micro-batch replayed after a failure changes nothing;
-* hourly weather windows keep the distinct documents seen so far (partitioned
-  by UTC month) and recompute the windows of the months a micro-batch touches,
-  so late documents are counted and replays are harmless.
+* hourly weather windows are kept as sums that each micro-batch adds to the months
+  it touches and that are merged when read, so late documents count, nothing
+  is rewritten, and a replayed micro-batch replaces its own sums.
 
 Jobs run with ``trigger(availableNow=True)``: they process everything landed so
 far and stop, which suits scheduled runs; the same queries run continuously
@@ -21,7 +21,6 @@ with a processing-time trigger.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +33,9 @@ from skyledger.plans.bts import conform_bts, label_history
 from skyledger.plans.schedules import SCHEDULE_COLUMNS, schedule_rows
 from skyledger.plans.tracker import HISTORY_COLUMNS as TRACKER_COLUMNS
 from skyledger.plans.tracker import history_rows
-from skyledger.plans.weather import DOCUMENT_COLUMNS, hourly_windows, weather_documents
-from skyledger.sources.store import append_table, number_stored_rows, partitioned, read_stored, touched_partitions
-from skyledger.sources.tables import new_scratch_dir, table_path
-
-# Tasks that write one month of a micro-batch.
-MONTH_TASKS = 8
+from skyledger.plans.weather import DOCUMENT_COLUMNS, hourly_sums, hourly_windows, merge_hourly_sums, weather_documents
+from skyledger.sources.store import number_stored_rows, partitioned, read_stored, touched_partitions
+from skyledger.sources.tables import materialize, new_scratch_dir, remove_own_folder, table_path
 
 
 def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -70,11 +66,8 @@ def ingest_weather(
 ) -> DataFrame:
     """Stream landed weather responses at ``source`` into the weather store at ``store``."""
     docs = weather_documents(stream_source(spark, source, max_files_per_trigger))
-    # Streaming runs without adaptive execution: deal each month to a few tasks per micro-batch.
-    by_month = docs.withColumn("month", utc_month("timestamp")).repartition(
-        "month", F.pmod(F.xxhash64("response_id"), F.lit(MONTH_TASKS))
-    )
-    writer = by_month.writeStream.format("parquet").option("path", store).partitionBy("month")
+    # Responses are landed as they arrive, so a task holds a month or two and writes few files.
+    writer = docs.withColumn("month", utc_month("timestamp")).writeStream.format("parquet").option("path", store).partitionBy("month")
     _run(writer, checkpoint)
     return spark.read.parquet(store).select(*DOCUMENT_COLUMNS)
 
@@ -141,16 +134,26 @@ def maintain_flight_history(
     """Stream flight messages at ``source`` and upsert each micro-batch into ``history``.
 
     A batch that was stopped half-way is replayed under the same number and finds
-    what it had staged, so no month of the history is lost.
+    what it had staged, so no month of the history is lost.  What a batch staged is
+    removed once the batch is done.
     """
+    done: list[str] = []
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # The stream's id is kept with its checkpoint; batch numbers of another stream start anew.
         stream_id = spark.read.json(f"{checkpoint}/metadata").first()["id"]
-        flight_jobs.merge_flight_messages(spark, history, batch, f"{staging_root}/{stream_id}/batch-{batch_id}")
+        staging = f"{staging_root}/{stream_id}/batch-{batch_id}"
+        replayed = read_stored(spark, f"{staging}/finished") is not None
+        flight_jobs.merge_flight_messages(spark, history, batch, staging)
+        while done:  # the batch before is noted as done by now
+            remove_own_folder(spark, done.pop())
+        if not replayed:
+            done.append(staging)
 
     messages = stream_source(spark, source, max_files_per_trigger)
     _run(messages.writeStream.foreachBatch(upsert), checkpoint)
+    while done:
+        remove_own_folder(spark, done.pop())
     return spark.read.parquet(history).select(*flight_jobs.HISTORY_COLUMNS)
 
 
@@ -163,48 +166,34 @@ def maintain_hourly_windows(
 ) -> DataFrame:
     """Stream weather responses and keep hourly per-airport windows over distinct documents.
 
-    ``store`` holds ``documents`` (distinct documents seen so far, by UTC
-    month) and ``windows`` (the hourly windows, by UTC month).
+    ``store`` holds, by micro-batch and UTC month, the keys of the documents that the
+    batch was the first to bring (``documents``) and what they add to their hours
+    (``windows``).  A batch reads the keys of its own months only.
     """
-    seen_path = f"{store}/documents"
-    windows_path = f"{store}/windows"
+    key = ["airport", "timestamp", "_body_hash"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{batch_id}-{uuid.uuid4().hex}"
         docs = weather_documents(batch, keep=("body",)).withColumn("_body_hash", F.sha2("body", 256)).drop("body")
-        docs = first_per_key(docs, ["airport", "timestamp", "_body_hash"], ["response_id"])
-        # Parse once: the batch's distinct documents are staged, then read twice.
-        batch_docs = f"{store}/_staging/batch-{tag}"
-        docs.withColumn("month", utc_month("timestamp")).write.parquet(batch_docs)
-        docs = spark.read.parquet(batch_docs)
-        months = touched_partitions(docs, "month")
-        if not months:
-            return
-        seen = read_stored(spark, seen_path)
+        docs = first_per_key(docs, key, ["response_id"]).withColumn("month", utc_month("timestamp"))
+        docs = materialize(docs, "weather-batch")  # parsed once, then read for its months and its documents
+        seen = read_stored(spark, f"{store}/documents")
         if seen is not None:
-            known = seen.filter(F.col("month").isin(months)).select("airport", "timestamp", "_body_hash")
-            docs = docs.join(known, ["airport", "timestamp", "_body_hash"], "left_anti")
-        new_docs = f"{store}/_staging/new-{tag}"
-        docs.write.parquet(new_docs)
-        append_table(spark.read.parquet(new_docs), seen_path, partition_by=("month",))
-        affected = spark.read.parquet(seen_path).filter(F.col("month").isin(months))
-        fresh = hourly_windows(affected).withColumn("month", utc_month("window_start"))
-        staged_windows = f"{store}/_staging/windows-{tag}"
-        fresh.write.parquet(staged_windows)
-        (
-            partitioned(spark.read.parquet(staged_windows), ["month"])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(windows_path)
-        )
+            months = touched_partitions(docs, "month")
+            seen = seen.filter((F.col("batch") != batch_id) & F.col("month").isin(months))
+            docs = docs.join(seen.select(*key), key, "left_anti")
+        new = f"{store}/documents/batch={batch_id}"
+        partitioned(docs, ["month"]).write.mode("overwrite").partitionBy("month").parquet(new)
+        stored = read_stored(spark, new)
+        if stored is not None:
+            sums = hourly_sums(stored).withColumn("month", utc_month("window_start"))
+            partitioned(sums, ["month"]).write.mode("overwrite").partitionBy("month").parquet(f"{store}/windows/batch={batch_id}")
 
     responses = stream_source(spark, source, max_files_per_trigger)
     _run(responses.writeStream.foreachBatch(process), checkpoint)
-    windows = read_stored(spark, windows_path)
+    windows = read_stored(spark, f"{store}/windows")
     if windows is None:
         return hourly_windows(spark.read.parquet(source).limit(0).transform(weather_documents))
-    return windows.drop("month")
+    return merge_hourly_sums(windows)
 
 
 def weather_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

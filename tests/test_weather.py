@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -133,3 +134,19 @@ def test_hourly_windows_across_restarts_count_late_rows_once(spark, small_dir, t
     out = ingest.maintain_hourly_windows(spark, landing, **args)
     want = weather.hourly_windows(weather.distinct_documents(src))
     assert spark_rows(out) == spark_rows(want.select(*out.columns))
+
+
+def test_hourly_sums_of_a_batch_stay_within_its_months(spark, tmp_path):
+    """Made-up responses: a later batch brings a new and a repeated document of the first month."""
+    body = '{"main": {"temp": %d}, "wind": {"speed": 1}, "weather": []}'
+    schema = "response_id long, airport string, url string, status int, body string, fetched_at timestamp"
+    at = lambda text: dt.datetime.fromisoformat(text)
+    first = [(1, "AAA", "u", 200, body % 10, at("2025-01-01 10:05")), (2, "AAA", "u", 200, body % 30, at("2025-02-02 10:05"))]
+    later = [(3, "AAA", "u", 200, body % 10, at("2025-01-01 10:05")), (4, "AAA", "u", 200, body % 20, at("2025-01-01 10:45"))]
+    landing, store, checkpoint = (str(tmp_path / x) for x in ("landing", "store", "checkpoint"))
+    for rows in (first, later):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        out = ingest.maintain_hourly_windows(spark, landing, store, checkpoint)
+    found = {(r.window_start.month, r.observations, r.avg_temperature) for r in out.collect()}
+    assert found == {(1, 2, 15.0), (2, 1, 30.0)}
+    assert [x.name for x in (tmp_path / "store" / "windows" / "batch=1").glob("month=*")] == ["month=2025-01-01"]
