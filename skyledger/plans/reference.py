@@ -4,10 +4,9 @@ Pages are landed one row per fetch attempt.  The jobs here decide which pages
 count (the page cutoff), emit their records, and load the countries, cities,
 airports, airlines and aircraft dimensions from them.
 
-Scale notes.  The cutoff is a window per endpoint, and there are only five
-endpoints, so the window runs on page metadata only (a few numbers per page);
-bodies are parsed in a narrow stage and joined back by ``response_id``, so the
-bodies of one endpoint never pile into one task.  Deduplication is a ranked
+Scale notes.  The cutoff compares each page with the offset at which its feed
+ends, one number per endpoint; bodies are parsed in a narrow stage and joined back
+by ``response_id``, so the pages of one endpoint never pile into one task.  Deduplication is a ranked
 window per key with map-side trimming.
 """
 
@@ -80,7 +79,8 @@ def page_cutoff_frame(pages: DataFrame) -> DataFrame:
     no records ends the feed before itself.  A 200 with records counts; without
     a next link it ends the feed after itself.
     """
-    eff = effective_attempts(page_metadata(pages))
+    # Bodies are parsed once; what is written holds a few numbers for each page.
+    eff = materialize(effective_attempts(page_metadata(pages)), "page-attempts")
     is_200 = F.col("status") == 200
     record_count = F.when(is_200, F.when(F.col("is_json"), F.col("_n")).otherwise(F.lit(0))).cast("int")
     has_records = is_200 & F.col("is_json") & (F.col("_n") > 0)
@@ -90,10 +90,9 @@ def page_cutoff_frame(pages: DataFrame) -> DataFrame:
         .when(F.col("_n") == 0, F.lit("empty"))
         .when(F.col("link_next").isNull(), F.lit("no_next_link"))
     )
-    walk = Window.partitionBy("endpoint").orderBy("page_offset").rowsBetween(Window.unboundedPreceding, -1)
-    staged = eff.withColumn("_reason", reason).withColumn(
-        "_ended_before", F.coalesce(F.max(F.col("_reason").isNotNull()).over(walk), F.lit(False))
-    )
+    marked = eff.withColumn("_reason", reason)
+    ends = marked.filter(F.col("_reason").isNotNull()).groupBy("endpoint").agg(F.min("page_offset").alias("_end"))
+    staged = marked.join(ends, "endpoint", "left").withColumn("_ended_before", F.coalesce(F.col("page_offset") > F.col("_end"), F.lit(False)))
     return staged.select(
         "endpoint",
         "page_offset",

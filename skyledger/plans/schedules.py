@@ -50,6 +50,7 @@ def schedule_entries(responses: DataFrame) -> DataFrame:
         "origin",
         "destination",
         "departure_date",
+        "fetched_at",
         F.posexplode(as_element_array(node)).alias("entry_pos", "entry"),
     )
     flight = vget(F.col("entry"), "$.Flight")

@@ -45,35 +45,36 @@ def csv_rows(content: bytes, columns: Sequence[str], block_bytes: int = BLOCK_BY
     yield from reader
 
 
-def split_csv_files(files: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> DataFrame:
-    """One row per data line of every file: ``source_file, line_no`` and the named columns as text.
+def split_csv_files(files: DataFrame, columns: Sequence[str] = CSV_COLUMNS, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per data line of every file: ``source_file, line_no``, the named columns as text, and the file's ``keep`` columns.
 
     ``files`` has ``file_name`` and the binary ``content``.  ``line_no`` counts from
     2, after the header; blank lines don't count.  Null and empty files, and files
     with a header alone, have no lines.
     """
-    schema = pa.schema([("source_file", pa.string()), ("line_no", pa.int64()), *((c, pa.string()) for c in columns)])
+    names = ["source_file", "line_no", *columns, *keep]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch.column("file_name"), batch.column("content")):
+            for name, content, *kept in zip(*(batch.column(c) for c in ("file_name", "content", *keep))):
                 line = 2
                 try:
                     for rows in csv_rows(content.as_py() or b"", columns):
                         n = rows.num_rows
                         numbers = pa.array(range(line, line + n), pa.int64())
-                        yield pa.RecordBatch.from_arrays([pa.repeat(name, n), numbers, *(rows.column(c) for c in columns)], schema=schema)
+                        cells = [rows.column(c).cast(pa.string()) for c in columns]
+                        yield pa.RecordBatch.from_arrays([pa.repeat(name, n), numbers, *cells, *(pa.repeat(x, n) for x in kept)], names)
                         line += n
                 except pa.ArrowInvalid as error:
                     raise ValueError(f"{name}: {error}") from error
 
-    cells = ", ".join(f"`{c}` string" for c in columns)
-    return files.select("file_name", "content").mapInArrow(split, f"source_file string, line_no long, {cells}")
+    types = [f"`{c}` string" for c in columns] + [f"`{c}` {files.schema[c].dataType.simpleString()}" for c in keep]
+    return files.select("file_name", "content", *keep).mapInArrow(split, f"source_file string, line_no long, {', '.join(types)}")
 
 
-def delay_lines(files: DataFrame) -> DataFrame:
+def delay_lines(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The lines of delay-cause files, shaped like the landed ``bts_monthly`` table."""
-    lines = split_csv_files(files)
+    lines = split_csv_files(files, keep=keep)
     return lines.withColumns({c: F.col(c).try_cast("int") for c in ("year", "month")})
 
 
