@@ -1,4 +1,4 @@
-"""Keys: surrogate ids, first-per-key and latest-per-key selection."""
+"""Keys: first-per-key and latest-per-key selection."""
 
 from __future__ import annotations
 
@@ -21,36 +21,3 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | st
 def latest_per_key(df: DataFrame, key: Sequence[str], newest_first: Sequence[Column | str]) -> DataFrame:
     """One row per key: the newest by ``newest_first`` (descending sort columns)."""
     return first_per_key(df, key, newest_first)
-
-
-def assign_ids(
-    df: DataFrame,
-    order: Sequence[str],
-    start: int | Column = 0,
-    id_col: str = "id",
-    buckets: int | None = None,
-) -> DataFrame:
-    """Give every row a distinct integer id ``start + 1 .. start + n``.
-
-    A global ``row_number`` would sort all rows in one task.  Instead rows are
-    hashed on ``order`` into buckets, numbered inside each bucket, and shifted
-    by the running count of the buckets before.  Only the per-bucket counts (one
-    row per bucket, a size fixed by ``buckets``) are broadcast.  Ids depend
-    only on the values of ``order``, so a recomputed task after a lost executor
-    gives the same ids; ``order`` should identify rows (full copies may share it).
-    """
-    spark = df.sparkSession
-    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(n_buckets)))
-    ranked = keyed.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    )
-    sizes = ranked.groupBy("_bucket").agg(F.max("_pos").alias("_size"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    return (
-        ranked.join(F.broadcast(offsets), "_bucket")
-        .withColumn(id_col, (start_col + F.col("_offset") + F.col("_pos")).cast("bigint"))
-        .drop("_bucket", "_pos", "_offset")
-    )

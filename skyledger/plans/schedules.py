@@ -37,11 +37,12 @@ def schedule_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "schedule_responses")
 
 
-def schedule_entries(responses: DataFrame) -> DataFrame:
+def schedule_entries(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per entry of ``ScheduleResource.Schedule`` in status-200 JSON responses.
 
     A lone object counts as one entry; a missing path gives none.  Adds
     ``entry_pos`` and ``reject_reason`` (``connection``, ``no_carrier`` or null).
+    ``keep`` names extra response columns to carry along.
     """
     ok = with_parsed_body(responses.filter(F.col("status") == 200)).filter(F.col("_v").isNotNull())
     node = vget(F.col("_v"), "$.ScheduleResource.Schedule")
@@ -50,7 +51,7 @@ def schedule_entries(responses: DataFrame) -> DataFrame:
         "origin",
         "destination",
         "departure_date",
-        "fetched_at",
+        *keep,
         F.posexplode(as_element_array(node)).alias("entry_pos", "entry"),
     )
     flight = vget(F.col("entry"), "$.Flight")

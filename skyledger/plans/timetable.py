@@ -28,7 +28,7 @@ def flight_timetable(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Legs without airline, number, airport or time of departure are left out.
     """
-    entries = schedule_entries(schedule_responses(spark, tables_dir))
+    entries = schedule_entries(schedule_responses(spark, tables_dir), keep=("fetched_at",))
     order = ["fetched_at", "response_id", "entry_pos", "leg_pos"]
     legs = entries.select(*order[:3], F.posexplode(as_element_array(vget(F.col("entry"), "$.Flight"))).alias("leg_pos", "leg"))
     flights = legs.select(*order, *[vget(F.col("leg"), path, "string").alias(name) for name, path in LEG_PATHS.items()])

@@ -10,15 +10,20 @@ Every cell stays text, so conforming the measures is a separate, exact step (see
 from __future__ import annotations
 
 import io
+import sys
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import csv
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.plans.bts import MEASURES, TEXT_COLUMNS
 
+# Ship this module's code with the task, so Python workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CSV_COLUMNS = ("year", "month", *TEXT_COLUMNS, *MEASURES)
 CSV_OPTIONS = {"header": "true", "encoding": "ISO-8859-1", "quote": '"', "escape": '"'}
 #: Bytes of a file that are parsed at once.

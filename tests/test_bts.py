@@ -40,13 +40,18 @@ def test_bts_load_continues_ids(spark, small_dir, tmp_store):
     assert ids == list(range(1, 2 * n + 1))
 
 
-def test_ids_do_not_depend_on_partitioning(spark, sf_dir):
-    from skyledger.operators.keys import assign_ids
-
-    lines = bts.bts_lines(spark, sf_dir)
-    a = assign_ids(lines.repartition(3), ["source_file", "line_no"]).select("source_file", "line_no", "id")
-    b = assign_ids(lines.repartition(7), ["source_file", "line_no"]).select("source_file", "line_no", "id")
-    assert sorted(a.collect()) == sorted(b.collect())
+def test_ids_do_not_depend_on_how_files_are_split(spark, sf_dir):
+    from skyledger.sources.store import number_stored_rows
+
+    path = f"{sf_dir}/bts_monthly.parquet"
+    whole = number_stored_rows(spark, path).select("source_file", "line_no", "id").collect()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        split = number_stored_rows(spark, path).select("source_file", "line_no", "id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(whole) == sorted(split)
 
 
 def test_append_batch(spark, sf_dir, tmp_store):

@@ -6,8 +6,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from skyledger.operators.keys import assign_ids, first_per_key, latest_per_key
+from skyledger.operators.keys import first_per_key, latest_per_key
 from skyledger.operators.ordered import max_before
+from skyledger.sources.store import number_stored_rows
+from skyledger.sources.tables import new_scratch_dir
 
 rows_strategy = st.lists(
     st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(0, 5), st.integers(-3, 3)), min_size=0, max_size=40
@@ -17,11 +19,12 @@ SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[Health
 
 @SETTINGS
 @given(rows=rows_strategy, parts=st.integers(1, 5))
-def test_ids_are_dense_and_partition_independent(spark, rows, parts):
-    df = spark.createDataFrame(rows, "k string, o int, v int").withColumn("pos", F.monotonically_increasing_id())
-    ids = assign_ids(df.repartition(parts), ["pos"], start=10)
-    got = sorted(r.id for r in ids.collect())
-    assert got == list(range(11, 11 + len(rows)))
+def test_ids_are_dense_and_stay_the_same(spark, rows, parts):
+    path = new_scratch_dir(spark, "numbered")
+    spark.createDataFrame(rows, "k string, o int, v int").repartition(parts).write.parquet(path)
+    first, again = (sorted(map(tuple, number_stored_rows(spark, path, start=10).collect())) for _ in range(2))
+    assert [r[0] for r in first] == list(range(11, 11 + len(rows)))
+    assert first == again and sorted(map(str, (r[1:] for r in first))) == sorted(map(str, rows))
 
 
 @SETTINGS
