@@ -44,3 +44,20 @@ def max_before(
         .withColumn(out, F.greatest("_before_chunk", "_before_row"))
         .drop("_chunk", "_before_chunk", "_before_row")
     )
+
+
+def running_total(df: DataFrame, key: str, position: str, value: str, out: str, chunk: int = 100_000) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows of the same ``key`` up to this ``position``.
+
+    Positions are unique numbers within a key.  Those of a key are cut into chunks
+    of ``chunk`` numbers; earlier chunks count with their sums, so no task orders
+    more than one chunk.
+    """
+    chunked = df.withColumn("_chunk", F.floor(F.col(position) / F.lit(chunk)))
+    up_to_chunk = Window.partitionBy(key).orderBy("_chunk")
+    sums = chunked.groupBy(key, "_chunk").agg(F.sum(value).alias("_sum"))
+    sums = sums.select(key, "_chunk", (F.sum("_sum").over(up_to_chunk) - F.col("_sum")).alias("_before"))
+    within = Window.partitionBy(key, "_chunk").orderBy(position)
+    return chunked.withColumn("_within", F.sum(value).over(within)).join(sums, [key, "_chunk"]).select(
+        *df.columns, (F.col("_before") + F.col("_within")).alias(out)
+    )

@@ -12,13 +12,14 @@ window per key with map-side trimming.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.json import as_element_array, localized_name, next_link, parse_body, vget
 from skyledger.functions.text import is_present
 from skyledger.operators.graph import follow_links
 from skyledger.operators.keys import first_per_key, latest_per_key
+from skyledger.operators.ordered import running_total
 from skyledger.sources.store import append_new_keys, append_table
 from skyledger.sources.tables import materialize, new_scratch_dir, read_table
 from skyledger.functions.urls import set_offset, url_offset
@@ -134,13 +135,8 @@ def page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per counted page and the running total per endpoint in offset order."""
     kept = page_cutoff_frame(api_pages(spark, tables_dir)).filter("kept")
-    w = Window.partitionBy("endpoint").orderBy("page_offset").rowsBetween(Window.unboundedPreceding, 0)
-    return kept.select(
-        "endpoint",
-        "page_offset",
-        F.col("record_count").alias("records"),
-        F.sum(F.col("record_count").cast("bigint")).over(w).alias("running_total"),
-    )
+    pages = kept.select("endpoint", "page_offset", F.col("record_count").alias("records"))
+    return running_total(pages, "endpoint", "page_offset", "records", "running_total")
 
 
 def next_page_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
