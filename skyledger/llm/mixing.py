@@ -17,6 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.columns import free_name
 from skyledger.llm.token_frames import encoder, standard_tokenizer
 from skyledger.llm.training import training_sample
 from skyledger.llm.words import slices, words_of
@@ -25,7 +26,8 @@ from skyledger.sources.tables import materialize, read_table
 #: Words are counted by so many classes of their codes.
 CLASSES = 64
 TRAINING_ROWS = 20_000
-STEPS, TOLERANCE = 50, 1e-4
+#: Steps go on until the domains' tokens change by less than this share of all; so many steps without that are an error.
+TOLERANCE, MOST_STEPS = 1e-4, 1000
 #: Shares of tokens by language of the standard mix.
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.17, "fr": 0.16, "es": 0.12}
 
@@ -92,15 +94,16 @@ def fit_rates(members: DataFrame, targets: np.ndarray, least: float = 0.0) -> Co
         return F.aggregate(path, F.lit(max(1.0, least)), lambda r, s: F.greatest(F.lit(float(least)), r + dot(s)))
 
     before = None
-    for _ in range(STEPS):
+    while True:
         now = members.select("tokens", "p", rate().alias("rate"))
         reached = np.array([x or 0.0 for x in now.agg(*(F.sum(weight * p[i] * F.col("rate")) for i in range(k))).first()])
         # Rates that may not fall can leave a rest that no further step removes.
         if before is not None and np.abs(reached - before).max() <= TOLERANCE * max(targets.sum(), 1):
-            break
+            return rate()
+        if len(steps) == MOST_STEPS:
+            raise RuntimeError(f"rates did not settle in {MOST_STEPS} steps")
         before = reached
         steps.append((scale @ (targets - reached)).tolist())
-    return rate()
 
 
 def mix_to_targets(documents: DataFrame, labels: DataFrame, shares: dict[str, float], least: float = 1.0, tokenizer_file: str | None = None) -> DataFrame:
@@ -119,11 +122,12 @@ def mix_to_targets(documents: DataFrame, labels: DataFrame, shares: dict[str, fl
     now = np.array([x or 0.0 for x in members.agg(*(F.sum(F.col("p")[i] * F.col("tokens")) for i in range(len(domains)))).first()])
     wanted = np.array([shares[d] for d in domains]) / sum(shares.values())
     total = max((n / w for n, w in zip(now, wanted) if w), default=0.0)
-    rates = members.select(F.col("doc_id").alias("_id"), fit_rates(members, wanted * total, least).alias("_rate"))
+    own, rate, copy = (free_name(documents, x) for x in ("rated", "rate", "copy"))
+    rates = members.select(F.col("doc_id").alias(own), fit_rates(members, wanted * total, least).alias(rate))
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
-    copies = F.coalesce(F.floor(F.col("_rate") + part), F.lit(1)).cast("int")
-    joined = documents.join(rates, documents["doc_id"] == rates["_id"], "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
-    return joined.select(*documents.columns)
+    copies = F.coalesce(F.floor(F.col(rate) + part), F.lit(1)).cast("int")
+    joined = documents.join(rates, F.col("doc_id") == F.col(own), "left").withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies)))
+    return joined.drop(own, rate, copy)
 
 
 def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.columns import free_name
 from skyledger.llm.words import slices
 from skyledger.sources.tables import read_table
 
@@ -112,15 +113,15 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "span", "first", "last"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], spans_in: str) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         texts, removed = [], []
-        for text, covered in zip(batch.column("text").to_pylist(), batch.column("covered").to_pylist()):
+        for text, covered in zip(batch.column("text").to_pylist(), batch.column(spans_in).to_pylist()):
             drop = {i for s in covered or () for i in range(s["first"], s["last"] + 1)}
             texts.append("".join(p for i, p in enumerate(sentences(text)) if i not in drop) if drop else text)
             removed.append(len(drop))
         batch = batch.set_column(batch.schema.get_field_index("text"), batch.schema.field("text"), pa.array(texts, batch.schema.field("text").type))
-        yield batch.drop_columns(["covered"]).append_column("removed_sentences", pa.array(removed, pa.int64()))
+        yield batch.drop_columns([spans_in]).append_column("removed_sentences", pa.array(removed, pa.int64()))
 
 
 def remove_repeated_spans(documents: DataFrame) -> DataFrame:
@@ -136,14 +137,15 @@ def remove_repeated_spans(documents: DataFrame) -> DataFrame:
     document may become empty.  ``doc_id`` must be unique; documents without it
     are kept unread.  Very common spans are summed up before the shuffle.
     """
-    documents = documents.drop("removed_sentences", "covered")
+    documents = documents.drop("removed_sentences")
+    spans_in = free_name(documents, "covered")
     found = documents.filter("doc_id is not null").select("doc_id", "text").mapInArrow(_spans, "doc_id long, span long, first int, last int")
     repeated = found.groupBy("span").agg(F.min(F.struct("doc_id", "first")).alias("keep"), F.count("*").alias("n")).filter("n > 1")
     later = found.join(repeated.select("span", "keep"), "span").filter(F.struct("doc_id", "first") > F.col("keep"))
-    covered = later.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("covered"))
-    joined = documents.join(covered, "doc_id", "left").select(*documents.columns, "covered")
+    covered = later.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias(spans_in))
+    joined = documents.join(covered, "doc_id", "left").select(*documents.columns, spans_in)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema) + ", removed_sentences long"
-    return joined.mapInArrow(_cut, schema)
+    return joined.mapInArrow(lambda batches: _cut(batches, spans_in), schema)
 
 
 def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Callable, Iterator
 import numpy as np
@@ -13,41 +14,46 @@ from pyspark.sql import functions as F
 
 from skyledger.sources.tables import materialize
 
-#: Intervals that one look at the keys splits a crowded interval into.
-BINS = 1024
+#: A first look at the keys has about so many intervals for each shard; a crowded interval is split into so many.
+BINS = 8
+SPLIT_BITS = 5
 
 
 def shard_starts(rows: DataFrame, key: str, weight: str, target: int) -> list[int]:
     """Smallest key of each shard but the first; shards weigh about ``target``.
 
     ``key`` is a long column and ``weight`` a positive one.  The total weight is
-    summed up by equal intervals of keys; an interval heavier than ``target`` is
-    split again, until one key alone is left in it.  The result depends on the
-    rows only, not on how Spark deals them out, and has one number per shard.
+    summed up by intervals of keys that agree in their upper bits.  All intervals
+    heavier than ``target`` are split again in one job, until one key alone is left
+    in them.  The result depends on the rows only, not on how Spark deals them out,
+    and has one number per shard.
     """
-    low, high = rows.agg(F.min(key), F.max(key)).first()
+    rows = materialize(rows.select(F.col(key).alias("key"), F.col(weight).alias("weight")).filter("key is not null"), "weights")
+    low, high, total = rows.agg(F.min("key"), F.max("key"), F.sum("weight")).first()
     if low is None:
         return []
-    todo, parts = [(low, high)], []
-    while todo:
+    # Both ends moved to unsigned numbers, so that keys of any sign share their upper bits.
+    differ = ((low + (1 << 63)) ^ (high + (1 << 63))).bit_length()
+    shift = max(0, differ - (BINS * (total // target + 1)).bit_length())
+    todo, parts = rows, []
+    while True:
         crowded = []
-        for a, b in todo:
-            width = -(-(b - a + 1) // BINS)
-            part = rows.filter(F.col(key).between(a, b)).groupBy(F.expr(f"({key} - {a}L) div {width}L").alias("bin"))
-            for number, total in part.agg(F.sum(weight)).collect():
-                start = a + number * width
-                end = min(start + width - 1, b)
-                if total > target and end > start:
-                    crowded.append((start, end))
-                else:
-                    parts.append((start, total))
-        todo = crowded
+        for number, held in todo.groupBy(F.shiftright("key", shift).alias("bin")).agg(F.sum("weight")).collect():
+            if held > target and shift:
+                crowded.append((number,))
+            else:
+                parts.append((number << shift, held))
+        if not crowded:
+            break
+        within = rows.sparkSession.createDataFrame(crowded, "bin long")
+        todo = rows.join(within, F.shiftright("key", shift) == F.col("bin"), "left_semi")
+        shift = max(0, shift - SPLIT_BITS)
     starts, held = [], 0
-    for start, total in sorted(parts):
-        if held and held + total > target:
+    for start, weight_of_part in sorted(parts):
+        if held and held + weight_of_part > target:
             starts.append(start)
             held = 0
-        held += total
+        held += weight_of_part
     return starts
 
 
@@ -65,9 +71,9 @@ def shard_of(key: str, starts: list[int]) -> Column:
 
 
 def in_shards(rows: DataFrame, key: str, weight: Column, target: int, *then: Column | str) -> DataFrame:
-    """Add the column ``shard`` and bring each shard's rows to one task, in the order of ``key`` and ``then``."""
+    """Add the column ``shard`` and bring each shard's rows to a task of their own, in the order of ``key`` and ``then``."""
     starts = shard_starts(rows.select(F.col(key).cast("long").alias("key"), weight.alias("weight")), "key", "weight", target)
-    dealt = rows.withColumn("shard", shard_of(key, starts)).repartition(len(starts) + 1, "shard")
+    dealt = rows.withColumn("shard", shard_of(key, starts)).repartitionById(len(starts) + 1, "shard")
     return dealt.sortWithinPartitions("shard", key, *then)
 
 
@@ -122,3 +128,12 @@ def write_files(rows: DataFrame, folder: str, write: Callable[[Iterator[pa.Recor
     written.mapInArrow(rename, MANIFEST).drop("temporary").write.parquet(f"{folder}/manifest")
     files.delete_dir(f"{path}/_temporary")
     return rows.sparkSession.read.parquet(f"{folder}/manifest")
+
+
+def one_file_a_task(manifest: DataFrame) -> DataFrame:
+    """The manifest's files by name, each in a task of its own, with ``start``, the ``amount`` of all files before it."""
+    files = manifest.orderBy("name").select("name", "amount").collect()
+    starts = itertools.accumulate((x.amount for x in files), initial=0)
+    listed = [(i, x.name, s) for i, (x, s) in enumerate(zip(files, starts))]
+    rows = manifest.sparkSession.createDataFrame(listed, "number int, name string, start long")
+    return rows.repartitionById(max(1, len(files)), "number").select("name", "start")

@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.shards import ShardFile, file_system, in_shards, write_files
+from skyledger.llm.shards import ShardFile, file_system, in_shards, one_file_a_task, write_files
 from skyledger.llm.words import slices
 from skyledger.sources.tables import new_scratch_dir, read_table
 
@@ -249,8 +249,6 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
 
 def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
     """One row per document of the files: its id, how many ids stand before it in all files, their number and CRC-32."""
-    files = manifest.orderBy("name").select("name", "amount").collect()
-    starts = itertools.accumulate((x.amount for x in files), initial=0)
     schema = pa.schema([(c, pa.int64()) for c in ("doc_id", "start", "n_tokens", "ids_crc32")])
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,8 +262,7 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
                     columns = [ids, reader.first[:-1] + row["start"], reader.documents[:, 1], crc]
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=schema)
 
-    listed = manifest.sparkSession.createDataFrame([(x.name, s) for x, s in zip(files, starts)], "name string, start long")
-    return listed.repartition(max(1, len(files)), "name").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return one_file_a_task(manifest).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.shards import ShardFile, file_system, in_shards, write_files
+from skyledger.llm.shards import ShardFile, file_system, in_shards, one_file_a_task, write_files
 from skyledger.sources.tables import new_scratch_dir, read_table
 
 #: Payload bytes of the records that one task writes in a row.
@@ -148,8 +148,7 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                             found = []
                     yield pa.RecordBatch.from_pylist(found, schema=schema)
 
-    files = manifest.count()
-    return manifest.select("name").repartition(max(1, files), "name").mapInArrow(read, RECORD)
+    return one_file_a_task(manifest).mapInArrow(read, RECORD)
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,9 +73,10 @@ def test_only_the_first_of_repeated_spans_stays(spark):
     one = " ".join(invented(rng, 3) for _ in range(60)) + ". "
     texts = ["".join(own[0] + passage), "".join(passage + own[1]), "".join(own[2][:2] + passage + passage + own[2][2:]), "".join(own[3]) + one, one + "".join(own[4]), None, "", "Hm. " * 3, "Hm. " * 3]
     assert all("".join(sentences(t)) == t for t in texts if t) and not list(spans(sentences("Hm. " * 3)))
-    got = remove_repeated_spans(spark.createDataFrame(list(enumerate(texts)), TEXT).withColumn("span", F.lit(1))).orderBy("doc_id").collect()
+    got = remove_repeated_spans(spark.createDataFrame(list(enumerate(texts)), TEXT).withColumns({"span": F.lit(1), "Covered": F.lit(2)})).orderBy("doc_id").collect()
     want = [texts[0], "".join(own[1]), "".join(own[2]), texts[3], "".join(own[4]), None, "", texts[7], texts[8]]
-    assert [r.text for r in got] == want and got[1].removed_sentences == 8
+    assert [r.text for r in got] == want and got[1].removed_sentences == 8 and all(r.Covered == 2 for r in got)
+    assert remove_repeated_spans(spark.createDataFrame([], TEXT)).count() == 0
 
 
 def test_repeats_inside_long_sentences_are_removed(spark):
@@ -112,9 +113,11 @@ def test_mix_reaches_shares_without_losing_documents(spark):
     rng = random.Random(10)
     words = {d: [invented(rng, 3) for _ in range(12)] for d in "ab"}
     rows = [(i, " ".join(rng.choice(words["a" if i % 5 else "b"]) for _ in range(50)), i) for i in range(400)] + [(999, None, 0), (None, "x", 0)]
-    docs = spark.createDataFrame(rows, TEXT + ", _copy long").drop("_copy").withColumn("domain", F.lit("clash"))
+    docs = spark.createDataFrame(rows, TEXT + ", copy long").withColumns({c: F.lit("clash") for c in ("domain", "rate", "rated", "tokens", "p")})
     labels = spark.createDataFrame([(i, "a" if i % 5 else "b") for i in range(0, 400, 2)], "doc_id long, domain string")
-    mixed = [r.doc_id for r in mix_to_targets(docs, labels, {"a": 0.5, "b": 0.5}).collect()]
+    result = mix_to_targets(docs, labels, {"a": 0.5, "b": 0.5}).collect()
+    assert {tuple(r) for r in result} == {tuple(r) for r in docs.collect()}
+    mixed = [r.doc_id for r in result]
     count = Counter("a" if i % 5 else "b" for i in mixed if i is not None and i < 400)
     assert set(mixed) == {r[0] for r in rows} and abs(count["b"] / count["a"] - 1) < 0.1
     assert mix_to_targets(docs.limit(0), labels, {"a": 1.0}).count() == 0
