@@ -7,6 +7,7 @@ is written and read again before the next stage, so a failure costs one stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.columns import free_name
 from skyledger.llm.contamination import find_benchmark_text
 from skyledger.llm.mixing import LANGUAGE_SHARES, mix_to_targets
 from skyledger.llm.quality_rules import quality_scores
@@ -28,9 +29,11 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def keep_clean_of_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that hold benchmark passages."""
-    found = find_benchmark_text(docs, read_table(spark, tables_dir, "benchmark"))
-    return found.filter(F.size("spans") == 0).select(*docs.columns)
+    """Drop the documents that hold benchmark passages; columns named like those the search adds keep their values."""
+    own = {c: free_name(docs, f"own_{c}") for c in docs.columns}
+    renamed = docs.withColumnsRenamed({c: n for c, n in own.items() if c not in ("doc_id", "text")})
+    found = find_benchmark_text(renamed, read_table(spark, tables_dir, "benchmark")).filter(F.size("spans") == 0)
+    return found.select("doc_id", "text", *(F.col(n).alias(c) for c, n in own.items() if c not in ("doc_id", "text"))).select(*docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
