@@ -37,6 +37,8 @@ COMMON_NGRAMS = 2_000_000
 GROUP_ROWS = 2000
 #: Numbers of 64 bits that tell of each n-gram set which parts of the domain hold an odd count.
 PARITIES = 4
+#: Marks that tell which documents are wanted: at most SLOTS / 64 short rows are sent to all tasks.
+SLOTS = 1 << 24
 #: Codes of n-grams leave so many top bits free.
 LEVEL_BITS = 5
 
@@ -189,18 +191,32 @@ def _similar(batches: Iterator[pa.RecordBatch], similarity: int, size: int) -> I
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
 
+def likely_among(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents with a ``doc_id`` of ``wanted`` and a few others, found without a shuffle of texts.
+
+    Each wanted id marks one of ``SLOTS`` bits, so what is broadcast stays small
+    however many ids there are; only ids that fall on a marked bit are kept.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    bit = (slot % 64).cast("int")
+    marks = wanted.groupBy(F.floor(slot / 64).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("marks"))
+    near = documents.withColumn("word", F.floor(slot / 64)).join(F.broadcast(marks), "word")
+    return near.filter(F.getbit("marks", bit) == 1).select(*documents.columns)
+
+
 def similar_pairs(documents: DataFrame, pairs: DataFrame, similarity: int, size: int) -> DataFrame:
     """Those of the pairs ``(centre, doc_id)`` whose whole sets are similar enough.
 
-    Texts travel, as they are smaller than their sets.  The rows of a centre are
-    dealt to several tasks if there are many; the centre's own text goes to each.
+    Texts travel, as they are smaller than their sets, and hardly any but those
+    of the pairs.  The rows of a centre are dealt to several tasks if there are
+    many; the centre's own text goes to each.
     """
     share = pairs.groupBy("centre").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("shares"))
     dealt = pairs.join(share, "centre").withColumn("share", F.pmod(F.xxhash64("doc_id"), "shares"))
     dealt = materialize(dealt.select("centre", "share", "doc_id"), "pairs")
     wanted = dealt.union(dealt.select("centre", "share", F.col("centre").alias("doc_id")).distinct())
     return (
-        wanted.join(documents.select("doc_id", "text"), "doc_id")
+        wanted.join(likely_among(documents.select("doc_id", "text"), wanted), "doc_id")
         .repartition("centre", "share")
         .sortWithinPartitions("centre", "share", F.col("doc_id") != F.col("centre"))
         .select("centre", "doc_id", "text")

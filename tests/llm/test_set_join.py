@@ -73,6 +73,13 @@ def test_table_equals_all_pairs(spark, sf_dir):
     assert found(near_duplicates(spark, sf_dir)) == all_pairs(rows)
 
 
+def test_only_texts_of_pairs_are_shuffled(spark):
+    documents = spark.range(-3000, 3000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    wanted = documents.filter("doc_id % 50 = 0").select("doc_id")
+    kept = {r.doc_id: r.text for r in set_join.likely_among(documents, wanted.union(wanted)).collect()}
+    assert kept.items() >= {(d, f"text {d}") for d in range(-3000, 3000, 50)} and len(kept) < 130
+
+
 def test_empty_table(spark):
     assert similarity_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
