@@ -52,7 +52,7 @@ def test_plan_shape(spark, small_dir, name):
     plan = _plan(JOBS[name](spark, small_dir))
     python_nodes = [n for n in PYTHON_NODES if n in plan]
     if name in PARSES_HTML:
-        assert python_nodes == ["MapInPandas"]
+        assert python_nodes == ["MapInArrow"]
     else:
         assert python_nodes == []
     assert "SinglePartition" not in plan
